@@ -20,7 +20,7 @@ def trip_edges(fact: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("double").alias("w")).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
+def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
                    checkpoint_every: int = 10) -> DataFrame:
     """PageRank with weighted edges; zones without outgoing trips spread evenly.
 
@@ -35,20 +35,27 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-10, m
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct().checkpoint()
     n = nodes.count()
     dangling = nodes.join(out.select(F.col("src").alias("id")), "id", "left_anti").checkpoint()
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    flagged = nodes.join(dangling.withColumn("dangling", F.lit(True)), "id", "left").select(
+        "id", F.coalesce(F.col("dangling"), F.lit(False)).alias("dangling")
+    ).checkpoint()
+    ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dm = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        dm = ranks.join(dangling, "id").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = trans.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
+        contrib = trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c")
         )
-        new = nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dm / n))).alias("rank"),
+        base = F.lit((1 - damping) / n) + F.lit(damping * dm / n)
+        new = flagged.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
+            "id", "dangling", (base + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
         new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        stats = new.join(ranks.select("id", F.col("rank").alias("old")), "id").agg(
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dm"),
+        ).first()
         ranks.unpersist()
         ranks = new
-        if delta is not None and delta < tol:
+        dm = stats["dm"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     return ranks.select(F.col("id").alias("location_id"), "rank")

@@ -158,3 +158,10 @@ def zone_relationships(fact: DataFrame, lookup: DataFrame) -> DataFrame:
     counts = ends.groupBy("column_name", "location_id").agg(F.count(F.lit(1)).alias("trips"))
     keys = lookup.select(F.col("locationid").cast("long").alias("location_id")).distinct()
     return counts.join(keys, "location_id", "left_anti").select("column_name", "location_id", "trips")
+
+
+def raw_row_counts(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
+    """Rows held by each raw feed, repeated rows and rows with NULLs included."""
+    g = green_raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(GREEN.label).alias("service_type"), "raw_rows")
+    y = yellow_raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(YELLOW.label).alias("service_type"), "raw_rows")
+    return g.unionByName(y)

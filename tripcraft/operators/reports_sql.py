@@ -245,3 +245,9 @@ SELECT 'dropoff_location_id', dropoff_location_id, CAST(count(*) AS BIGINT)
 FROM fact WHERE dropoff_location_id IS NOT NULL
   AND dropoff_location_id NOT IN (SELECT locationid FROM zone_lookup) GROUP BY 2
 """)
+
+RAW_ROW_COUNTS_SQL = """
+SELECT 'Green' AS service_type, CAST(count(*) AS BIGINT) AS raw_rows FROM green_trips_raw
+UNION ALL
+SELECT 'Yellow', CAST(count(*) AS BIGINT) FROM yellow_trips_raw
+"""

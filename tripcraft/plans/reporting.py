@@ -153,3 +153,7 @@ def duplicate_raw_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_relationships(spark: SparkSession, root: str) -> DataFrame:
     return quality.zone_relationships(fact(spark, root), raw(spark, root, "zone_lookup"))
+
+
+def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.raw_row_counts(raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw"))

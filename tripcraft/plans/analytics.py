@@ -22,3 +22,27 @@ def approx_heavy_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.zone_flow_rank(fact(spark, root))
+
+
+def fare_amount_model(spark: SparkSession, root: str) -> DataFrame:
+    from tripcraft.operators import learning
+
+    return learning.fare_amount_model(fact(spark, root))
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    from tripcraft.operators import learning
+
+    return learning.trip_duration_model(fact(spark, root))
+
+
+def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tripcraft.operators import learning
+
+    return learning.zone_demand_clusters(fact(spark, root))
+
+
+def trip_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    from tripcraft.operators import learning
+
+    return learning.trip_anomaly_scores(fact(spark, root))

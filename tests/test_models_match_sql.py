@@ -57,3 +57,12 @@ def test_monthly_zone_revenue(mid_fact, duck_mid):
     df = marts.monthly_zone_revenue(mid_fact)
     assert_same_bag(spark_rows(df), duck_rows(duck_mid, MONTHLY_ZONE_REVENUE_SQL), df.columns)
     assert df.agg({"total_monthly_trips": "sum"}).first()[0] == mid_fact.count()
+
+
+def test_quarantine_plus_staged_equals_raw(spark, odd_root):
+    g_raw, y_raw = raw(spark, odd_root, "green_trips_raw"), raw(spark, odd_root, "yellow_trips_raw")
+    q = staging.staging_quarantine(g_raw, y_raw)
+    per_feed = {r.service_type: r["count"] for r in q.groupBy("service_type").count().collect()}
+    assert staging.stage_green(g_raw).count() + per_feed["Green"] == g_raw.count()
+    assert staging.stage_yellow(y_raw).count() + per_feed["Yellow"] == y_raw.count()
+    assert q.where("reject_reason IS NULL").count() == 0

@@ -15,7 +15,11 @@ from tripcraft.schemas import EXACT, GREEN, STAGED_COLUMNS, YELLOW, FeedRules
 
 
 def stage_keep_condition(raw: DataFrame, rules: FeedRules) -> Column:
-    """The row filter of staging; NULL in any tested column drops the row."""
+    """The row filter of staging; NULL in any tested column drops the row.
+
+    Kept as plain comparisons so the not-NULL and threshold parts are pushed
+    to the Parquet reader.
+    """
     cond = (
         F.col("vendorid").isNotNull()
         & F.col("pulocationid").isNotNull()
@@ -29,7 +33,7 @@ def stage_keep_condition(raw: DataFrame, rules: FeedRules) -> Column:
         cond = cond & F.col("pickup_date").between(
             F.lit(f"{rules.first_year}-01-01").cast("date"), F.lit(f"{rules.last_year}-12-31").cast("date")
         )
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def stage_feed(raw: DataFrame, rules: FeedRules, keep: list[str] | None = None) -> DataFrame:
@@ -105,7 +109,7 @@ def quarantine_feed(raw: DataFrame, rules: FeedRules) -> DataFrame:
               "pickup_out_of_range")
     )
     return (
-        raw.where(~stage_keep_condition(raw, rules))
+        raw.where(~F.coalesce(stage_keep_condition(raw, rules), F.lit(False)))
         .select(
             F.lit(rules.label).alias("service_type"),
             F.col("vendorid").cast("long").alias("vendorid"),

@@ -8,6 +8,8 @@ destination; lineage is cut with ``checkpoint()`` every few iterations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,27 +23,42 @@ def trip_edges(fact: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
-                   checkpoint_every: int = 10) -> DataFrame:
+                   checkpoint_every: int = 10, broadcast_max_nodes: int = 5_000_000,
+                   edges_per_partition: int = 2_000_000) -> DataFrame:
     """PageRank with weighted edges; zones without outgoing trips spread evenly.
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + sum_dangling rank/N).
     Iterates until the largest change of any rank is below ``tol``.
+
+    The transition table is hash-partitioned by destination once; while the
+    node count is within ``broadcast_max_nodes`` the rank vector is broadcast
+    to it each iteration, so the per-destination sums need no shuffle.
     """
     spark = fact.sparkSession
     checkpoint_root(spark)
     edges = trip_edges(fact).checkpoint()
+    n_edges = edges.count()
+    parts = max(1, math.ceil(n_edges / edges_per_partition))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct().checkpoint()
-    n = nodes.count()
-    dangling = nodes.join(out.select(F.col("src").alias("id")), "id", "left_anti").checkpoint()
-    flagged = nodes.join(dangling.withColumn("dangling", F.lit(True)), "id", "left").select(
+    trans = (
+        edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "dst").checkpoint()
+    )
+    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    dangling = nodes.join(out.select(F.col("src").alias("id")), "id", "left_anti").withColumn("dangling", F.lit(True))
+    flagged = nodes.join(dangling, "id", "left").select(
         "id", F.coalesce(F.col("dangling"), F.lit(False)).alias("dangling")
-    ).checkpoint()
+    ).repartition(parts, "id").checkpoint()
+    n = flagged.count()
+    small = n <= broadcast_max_nodes
+
+    def bc(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dm = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        contrib = trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
+        contrib = trans.join(bc(ranks.select(F.col("id").alias("src"), "rank")), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c")
         )
         base = F.lit((1 - damping) / n) + F.lit(damping * dm / n)

@@ -14,6 +14,8 @@ CASES = {
     "zone_history_current_flag": (history_jobs.zone_history_current_flag, h.ZONE_HISTORY_CURRENT_FLAG_SQL),
     "trips_with_zone_as_of": (history_jobs.trips_with_zone_as_of, h.TRIPS_WITH_ZONE_AS_OF_SQL),
     "zone_overwrite_scd1": (history_jobs.zone_overwrite_scd1, h.ZONE_OVERWRITE_SCD1_SQL),
+    "zone_change_log": (history_jobs.zone_change_log, h.ZONE_CHANGE_LOG_SQL),
+    "zone_previous_borough_scd3": (history_jobs.zone_previous_borough_scd3, h.ZONE_PREVIOUS_BOROUGH_SCD3_SQL),
 }
 
 

@@ -60,3 +60,41 @@ SELECT coalesce(u.location_id, CAST(z.locationid AS BIGINT)) AS location_id,
        CASE WHEN u.location_id IS NOT NULL THEN u.service_zone ELSE z.service_zone END AS service_zone
 FROM zone_lookup z FULL OUTER JOIN u ON u.location_id = z.locationid
 """
+
+_CHANGE_PARTS = "\nUNION ALL\n".join(
+    f"SELECT run_ts, location_id, 'changed', '{c}', o_{c}, n_{c} FROM j "
+    f"WHERE in_c AND in_p AND o_{c} IS DISTINCT FROM n_{c}"
+    for c in ("borough", "zone", "service_zone")
+)
+
+ZONE_CHANGE_LOG_SQL = f"""
+WITH runs AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS prev FROM (SELECT DISTINCT run_ts FROM zone_extracts) d),
+cur AS (SELECT r.run_ts, e.location_id, e.borough, e.zone, e.service_zone
+        FROM zone_extracts e JOIN runs r ON e.run_ts = r.run_ts WHERE r.prev IS NOT NULL),
+prv AS (SELECT r.run_ts, e.location_id, e.borough, e.zone, e.service_zone
+        FROM zone_extracts e JOIN runs r ON e.run_ts = r.prev),
+j AS (SELECT coalesce(c.run_ts, p.run_ts) AS run_ts, coalesce(c.location_id, p.location_id) AS location_id,
+             c.location_id IS NOT NULL AS in_c, p.location_id IS NOT NULL AS in_p,
+             c.borough AS n_borough, c.zone AS n_zone, c.service_zone AS n_service_zone,
+             p.borough AS o_borough, p.zone AS o_zone, p.service_zone AS o_service_zone
+      FROM cur c FULL OUTER JOIN prv p ON c.run_ts = p.run_ts AND c.location_id = p.location_id)
+SELECT run_ts, location_id, 'added' AS change, CAST(NULL AS VARCHAR) AS column_name,
+       CAST(NULL AS VARCHAR) AS old_value, CAST(NULL AS VARCHAR) AS new_value FROM j WHERE NOT in_p
+UNION ALL
+SELECT run_ts, location_id, 'removed', NULL, NULL, NULL FROM j WHERE NOT in_c
+UNION ALL
+{_CHANGE_PARTS}
+"""
+
+ZONE_PREVIOUS_BOROUGH_SCD3_SQL = """
+WITH c AS (
+  SELECT *, lag(run_ts) OVER w AS prev_run, lag(borough) OVER w AS prev_borough,
+         row_number() OVER (PARTITION BY location_id ORDER BY run_ts DESC) AS rn_last
+  FROM zone_extracts WINDOW w AS (PARTITION BY location_id ORDER BY run_ts)),
+chg AS (
+  SELECT location_id, prev_borough, row_number() OVER (PARTITION BY location_id ORDER BY run_ts DESC) AS rn
+  FROM c WHERE prev_run IS NOT NULL AND borough IS DISTINCT FROM prev_borough)
+SELECT l.location_id, l.borough, l.zone, l.service_zone, g.prev_borough AS previous_borough
+FROM c l LEFT JOIN chg g ON g.location_id = l.location_id AND g.rn = 1
+WHERE l.rn_last = 1
+"""

@@ -91,3 +91,28 @@ TRIPS_DEDUPLICATED_SQL = f"SELECT DISTINCT * FROM ({FACT_TRIPS_SQL}) f"
 def with_fact(body: str) -> str:
     """Prefix a statement with the fact as the CTE ``fact``."""
     return f"WITH fact AS ({FACT_TRIPS_SQL})\n{body}"
+
+
+def _with_source_file(sql: str, label: str) -> str:
+    return sql.replace(f"'{label}' AS service_type", f"'{label}' AS service_type, source_file")
+
+
+_UNION_WITH_FILE_SQL = (
+    TRIPS_UNIONED_SQL.replace(STAGE_GREEN_SQL, _with_source_file(STAGE_GREEN_SQL, "Green"))
+    .replace(STAGE_YELLOW_SQL, _with_source_file(STAGE_YELLOW_SQL, "Yellow"))
+    .replace("congestion_surcharge, service_type\nFROM", "congestion_surcharge, service_type, source_file\nFROM")
+)
+
+FACT_WITH_SOURCE_FILE_SQL = (
+    FACT_TRIPS_SQL.replace(TRIPS_UNIONED_SQL, _UNION_WITH_FILE_SQL)
+    .replace("END AS avg_speed_mph\nFROM", "END AS avg_speed_mph,\n    source_file\nFROM")
+)
+
+INCREMENTAL_TRIPS_BY_KEY_SQL = f"""
+SELECT * EXCLUDE (source_file, file_month, first_month) FROM (
+  SELECT *, min(file_month) OVER (PARTITION BY service_type, vendor_id, pickup_datetime, dropoff_datetime,
+                                               pickup_location_id, dropoff_location_id) AS first_month
+  FROM (SELECT *, regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) AS file_month
+        FROM ({FACT_WITH_SOURCE_FILE_SQL}) f) m
+) r WHERE file_month = first_month
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_bag, duck_rows, spark_rows
-from tripcraft.operators import dimensions, quality, reports
+from tripcraft.operators import dimensions, quality, reports, staging
 from tripcraft.operators import reports_sql as q
 from tripcraft.plans.common import fact, raw
 
@@ -60,6 +60,11 @@ CASES = {
         lambda f, z, s, r: quality.duplicate_raw_trips(raw(s, r, "green_trips_raw"), raw(s, r, "yellow_trips_raw")),
         q.DUPLICATE_RAW_TRIPS_SQL),
     "zone_relationships": (lambda f, z, s, r: quality.zone_relationships(f, z), q.ZONE_RELATIONSHIPS_SQL),
+    "dim_passenger_count": (lambda f, z, s, r: dimensions.dim_passenger_count(f), q.DIM_PASSENGER_COUNT_SQL),
+    "borough_dimension": (lambda f, z, s, r: dimensions.snowflake_boroughs(z)[0], q.BOROUGH_DIMENSION_SQL),
+    "staging_quarantine": (
+        lambda f, z, s, r: staging.staging_quarantine(raw(s, r, "green_trips_raw"), raw(s, r, "yellow_trips_raw")),
+        q.STAGING_QUARANTINE_SQL),
 }
 
 

@@ -251,3 +251,36 @@ SELECT 'Green' AS service_type, CAST(count(*) AS BIGINT) AS raw_rows FROM green_
 UNION ALL
 SELECT 'Yellow', CAST(count(*) AS BIGINT) FROM yellow_trips_raw
 """
+
+DIM_PASSENGER_COUNT_SQL = with_fact("""
+SELECT passenger_count, md5(coalesce(CAST(passenger_count AS VARCHAR), '_null_key_part_')) AS passenger_key
+FROM (SELECT DISTINCT passenger_count FROM fact) p
+""")
+
+BOROUGH_DIMENSION_SQL = """
+SELECT md5(coalesce(borough, '_null_key_part_')) AS borough_key, borough
+FROM (SELECT DISTINCT borough FROM zone_lookup) b
+"""
+
+
+def _quarantine(table: str, label: str, prefix: str, min_distance: str, min_amount: str) -> str:
+    keep = (f"vendorid IS NOT NULL AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL "
+            f"AND trip_distance > {min_distance} AND total_amount > {min_amount} "
+            f"AND year({prefix}_pickup_datetime) BETWEEN 2019 AND 2020")
+    return f"""
+SELECT '{label}' AS service_type, vendorid, {prefix}_pickup_datetime AS pickup_datetime, pulocationid, dolocationid,
+       trip_distance, total_amount, source_file,
+       CASE WHEN vendorid IS NULL THEN 'missing_vendor'
+            WHEN pulocationid IS NULL OR dolocationid IS NULL THEN 'missing_location'
+            WHEN trip_distance IS NULL OR trip_distance <= {min_distance} THEN 'distance_too_small'
+            WHEN total_amount IS NULL OR total_amount <= {min_amount} THEN 'amount_too_small'
+            ELSE 'pickup_out_of_range' END AS reject_reason
+FROM {table} WHERE NOT coalesce({keep}, false)
+"""
+
+
+STAGING_QUARANTINE_SQL = (
+    _quarantine("green_trips_raw", "Green", "lpep", "CAST(0.1 AS DOUBLE)", "CAST(2.5 AS DOUBLE)")
+    + "UNION ALL"
+    + _quarantine("yellow_trips_raw", "Yellow", "tpep", "0", "0")
+)

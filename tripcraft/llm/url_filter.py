@@ -6,6 +6,8 @@ labelled URLs.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -24,12 +26,18 @@ RULES = [
 ]
 NGRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
+#: Probability from which the classifier blocks; a name that says nothing lies near one half.
+BLOCK_FROM = 0.9
 
-#: Invented site names that show what to keep and what to leave out; the labelled table has each in several forms.
+#: Invented site names that show what to keep and what to leave out; the labelled table has each with every prefix, path and zone,
+#: so that only the names tell the two apart.
 ALLOWED_NAMES = """
 weather north-station theatre mathematics nation-archive lighthouse youth-hostel health-advice city-library earth-science
 history-museum recipes gardening travel-notes open-lectures rail-timetable astronomy local-news father-and-son other-worlds
 the-reader motion-study thunder-road tithe-barn anthology weaving pottery birdsong mountain-huts river-walks
+theory thermal-baths therapy thesaurus thatched-roofs third-age thrift think-tank thanksgiving threshold harvest handmade
+translation education national-park station-clock oration painting printing engineering reading-room heritage netherlands
+hearth-and-home northern-lights eastern-art internet-history entertainment restoration orchestra tenants-union sheet-music
 """.split()
 BLOCKED_NAMES = """
 spam-farm casino casino-win free-casino bets free-bets bet-bonus poker-slots jackpot-slots cheap-pills pills-shop
@@ -71,8 +79,8 @@ def spelling(host: Column, path: Column) -> Column:
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in table: url, label (1: block)."""
     names = [(name, label) for label, group in ((0, ALLOWED_NAMES), (1, BLOCKED_NAMES)) for name in group]
-    rows = [f"('https://{prefix}{name}.example.{'com' if (i + j) % 2 else 'net'}{PATHS[(i + j) % len(PATHS)]}', {label}D)"
-            for i, (name, label) in enumerate(names) for j, prefix in enumerate(PREFIXES)]
+    rows = [f"('https://{prefix}{name}.example.{zone}{path}', {label}D)"
+            for name, label in names for prefix, path, zone in product(PREFIXES, PATHS, ("com", "net"))]
     return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(url, label)")
 
 
@@ -80,7 +88,7 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel:
     """Logistic regression on the hashed n-grams of labelled URLs (url, label); null labels are ignored."""
     grams = labelled.where("label is not null").select("label", spelling(host_of("url"), path_of("url")).alias("grams"))
     steps = [HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-             LogisticRegression(regParam=0.01, maxIter=50, predictionCol="blocked")]
+             LogisticRegression(regParam=0.01, maxIter=50, predictionCol="blocked", threshold=BLOCK_FROM)]
     return Pipeline(stages=steps).fit(grams.coalesce(1))
 
 

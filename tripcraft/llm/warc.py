@@ -44,6 +44,9 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str = CRAWLED_AT)
         named.where(F.octet_length("html") >= LEAST_SHARED_BYTES).groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("digest", "first_id")
     )
+    known = fresh_dir(pages.sparkSession, "shared-payloads")
+    shared.write.mode("append").parquet(known)  # stored first, so that Spark knows its size and need not move the pages if it is small
+    shared = pages.sparkSession.read.parquet(known)
     placed = named.join(shared, "digest", "left").withColumn("revisit", F.coalesce(~F.col("page_id").eqNullSafe(F.col("first_id")) & F.col("first_id").isNotNull(), F.lit(False)))
     record_id = lambda page_id: F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))

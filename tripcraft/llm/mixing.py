@@ -103,9 +103,10 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_passes: in
 def in_training_order(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_passes: int = MOST_PASSES) -> DataFrame:
     """The training set: a row for each time that a document is read, sorted by when it is due.
 
-    Has the columns of ``docs``, then training_moment (0 to 1).  Documents that the mix does not need are absent.
+    Has the columns of ``docs``, then training_moment (0 to 1), which replaces a column of that name.  Documents that the mix does not need are absent.
     """
-    due = schedule(docs, docs.columns, weights, most_passes).select("row", F.explode("moments").alias("moment"))
+    kept = [c for c in docs.columns if c != "training_moment"]
+    due = schedule(docs, kept, weights, most_passes).select("row", F.explode("moments").alias("moment"))
     return due.orderBy("moment", F.col("row.doc_id")).select("row.*", F.col("moment").alias("training_moment"))
 
 

@@ -26,8 +26,8 @@ RULES = [
 ]
 NGRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 14
-#: Probability from which the classifier blocks; a name that says nothing lies near one half.
-BLOCK_FROM = 0.9
+#: Probability from which the classifier blocks; a name that says nothing lies far below.
+BLOCK_FROM = 0.7
 
 #: Invented site names that show what to keep and what to leave out; the labelled table has each with every prefix, path and zone,
 #: so that only the names tell the two apart.

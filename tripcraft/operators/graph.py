@@ -75,4 +75,6 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-9, ma
         dm = stats["dm"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} iterations")
     return ranks.select(F.col("id").alias("location_id"), "rank")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -21,23 +20,10 @@ from pyspark.sql import types as T
 from tripcraft.operators.reports import SUSPICIOUS_RULES
 from tripcraft.functions import any_rule
 
-METRICS_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("split", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("rmse", T.DoubleType()),
-        T.StructField("mae", T.DoubleType()),
-        T.StructField("r2", T.DoubleType()),
-        T.StructField("baseline_rmse", T.DoubleType()),
-    ]
-)
-
-
-def plausible(fact: DataFrame) -> DataFrame:
-    """Trips breaking no plausibility rule and with a positive total."""
+def is_plausible() -> F.Column:
+    """Whether a trip breaks no plausibility rule and has a positive total."""
     rules = [F.col(c) > F.lit(v) for c, v, _ in SUSPICIOUS_RULES]
-    return fact.where(~any_rule(rules) & (F.col("total_amount") > 0))
+    return F.coalesce(~any_rule(rules) & (F.col("total_amount") > 0), F.lit(False))
 
 
 def _zone_index(c: str) -> F.Column:
@@ -54,33 +40,32 @@ def _regressor(label: str, numeric: list[str], categorical: list[str]) -> Pipeli
     return Pipeline(stages=[enc, asm, lr])
 
 
-def _prepare(fact: DataFrame, label: str, numeric: list[str], categorical: list[str]) -> DataFrame:
+def _prepare(fact: DataFrame, label: str, numeric: list[str], categorical: list[str], test_share: float) -> DataFrame:
     cols = [F.col(label).cast("double").alias(label)] + [F.col(c).cast("double").alias(c) for c in numeric]
     cols += [_zone_index(c).alias(f"{c}_ix") for c in categorical]
-    return plausible(fact).select(*cols).where(F.col(label).isNotNull())
+    held_out = F.pmod(F.xxhash64(*fact.columns), F.lit(10_000)) < test_share * 10_000
+    return fact.select(*cols, is_plausible().alias("plausible"), held_out.alias("held_out")).where(F.col(label).isNotNull())
 
 
 def train_and_evaluate(fact: DataFrame, name: str, label: str, numeric: list[str], categorical: list[str],
-                       test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Fit a regularised linear model on a random split and report held-out metrics.
+                       test_share: float = 0.2) -> DataFrame:
+    """Fit a regularised linear model on plausible trips and report its errors.
 
-    ``baseline_rmse`` is the error of predicting the training mean, so a
-    useful model has a clearly smaller ``rmse`` on the test split.
+    A hash of all columns holds trips out, so copies of a trip stay on one side.  The split ``test`` has the plausible
+    trips held out, ``test_all`` every trip held out.  ``baseline_rmse`` is the error of predicting the training mean.
     """
-    data = _prepare(fact, label, numeric, categorical)
-    train, test = data.randomSplit([1 - test_share, test_share], seed=seed)
-    train = train.cache()
+    data = _prepare(fact, label, numeric, categorical, test_share)
+    train = data.where("plausible AND NOT held_out")
     model = _regressor(label, numeric, categorical).fit(train)
     mean = train.agg(F.avg(label)).first()[0]
-    rows = []
-    for split, df in (("train", train), ("test", test)):
-        pred = model.transform(df)
-        ev = RegressionEvaluator(labelCol=label, predictionCol="prediction")
-        base = df.agg(F.sqrt(F.avg((F.col(label) - F.lit(mean)) ** 2)).alias("b"), F.count(F.lit(1)).alias("n")).first()
-        rows.append((name, split, int(base["n"]), ev.setMetricName("rmse").evaluate(pred),
-                     ev.setMetricName("mae").evaluate(pred), ev.setMetricName("r2").evaluate(pred), float(base["b"])))
-    train.unpersist()
-    return fact.sparkSession.createDataFrame(rows, METRICS_SCHEMA)
+    splits = F.when(~F.col("held_out"), F.array(F.lit("train"))).when(F.col("plausible"), F.array(F.lit("test"), F.lit("test_all"))).otherwise(F.array(F.lit("test_all")))
+    error = F.col(label) - F.col("prediction")
+    return (
+        model.transform(data.where("plausible OR held_out")).select(label, "prediction", F.explode(splits).alias("split"))
+        .groupBy(F.lit(name).alias("model"), "split")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(error**2)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+             (1 - F.avg(error**2) / F.var_pop(label)).alias("r2"), F.sqrt(F.avg((F.col(label) - mean) ** 2)).alias("baseline_rmse"))
+    )
 
 
 def fare_amount_model(fact: DataFrame) -> DataFrame:

@@ -133,12 +133,31 @@ def duplicate_raw_trips(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFram
     return duplicate_rows(green_raw, GREEN).unionByName(duplicate_rows(yellow_raw, YELLOW))
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNull())
-
-
-def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame:
-    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+def _delivered(raw: DataFrame, rules: FeedRules) -> DataFrame:
+    """Raw rows with service_type, file_month (first day of the month in the file's name) and pickup_datetime."""
+    month = F.to_date(F.concat(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), F.lit("-01")))
+    return raw.select(F.lit(rules.label).alias("service_type"), "source_file", month.alias("file_month"),
+                      F.col(rules.pickup_col).alias("pickup_datetime"), "pulocationid", "total_amount")
+
+
+def feed_month_inventory(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
+    """Per feed and monthly file: rows, rows with a pickup outside the file's month or the covered years, pickup days."""
+    both = _delivered(green_raw, GREEN).unionByName(_delivered(yellow_raw, YELLOW))
+    at = F.col("pickup_datetime")
+    in_month = F.coalesce(F.trunc(at.cast("date"), "month") == F.col("file_month"), F.lit(False))
+    in_range = F.coalesce(F.year(at).between(GREEN.first_year, GREEN.last_year), F.lit(False))
+    return both.groupBy("service_type", "file_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~in_month).alias("off_month_rows"), F.count_if(~in_range).alias("out_of_range_rows"),
+        F.count_distinct(at.cast("date")).alias("distinct_pickup_days"))
+
+
+def late_arriving_trips(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
+    """Raw trips picked up before the month of the file that brought them, with the whole days between."""
+    both = _delivered(green_raw, GREEN).unionByName(_delivered(yellow_raw, YELLOW))
+    month_start = F.col("file_month").cast("timestamp_ntz")
+    return both.where(F.col("pickup_datetime") < month_start).select(
+        "service_type", "source_file", "file_month", "pickup_datetime", "pulocationid", "total_amount",
+        F.timestamp_diff("DAY", F.col("pickup_datetime"), month_start).alias("days_late"))
 
 
 def zone_relationships(fact: DataFrame, lookup: DataFrame) -> DataFrame:

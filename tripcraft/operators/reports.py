@@ -138,19 +138,17 @@ def borough_revenue(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def distance_by_payment(fact: DataFrame, payments: DataFrame | None = None) -> DataFrame:
-    """Mean trip distance per payment type name.
+    """Mean trip distance per payment type name; trips without a payment code are left out.
 
-    The fact is first reduced to one row per payment code (sum and count of
-    distance), then joined to the payment dimension and re-aggregated per
-    name, so the join touches one row per code.  A NULL code does not join.
+    With a payment dimension (payment_type, payment_type_name) its names are used, else the built-in labels.  The fact
+    is first reduced to one row per payment code, so the join touches one row per code.
     """
+    if payments is None:
+        coded = fact.where(F.col("payment_type").isNotNull())
+        return coded.groupBy(payment_label("payment_type").alias("payment_type_name")).agg(F.avg("trip_distance").alias("avg_distance"))
     per_code = fact.groupBy("payment_type").agg(
         F.sum("trip_distance").alias("dist_sum"), F.count("trip_distance").alias("dist_n")
     )
-    if payments is None:
-        payments = per_code.select("payment_type").select(
-            "payment_type", payment_label("payment_type").alias("payment_type_name")
-        )
     return (
         per_code.join(payments, "payment_type")
         .groupBy("payment_type_name")

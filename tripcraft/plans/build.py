@@ -10,7 +10,7 @@ from tripcraft.operators import dimensions, facts, history, marts, quality, stag
 from tripcraft.plans.common import raw
 from tripcraft.schemas import HISTORY_SCHEMA
 from tripcraft.session import fresh_dir
-from tripcraft.sources.sinks import sink_table
+from tripcraft.sources.sinks import latest_version, sink_table, store_version
 
 
 def full_build(spark: SparkSession, root: str, out: str | None = None,
@@ -18,8 +18,9 @@ def full_build(spark: SparkSession, root: str, out: str | None = None,
     """Build and store all models under ``out`` and report rows per table.
 
     Each layer is read back from storage before the next is built, so a lost
-    executor only recomputes from the last stored layer.  ``history_path``
-    names an existing zone history to update; by default it starts empty.
+    executor only recomputes from the last stored layer.  The zone history is
+    kept from build to build: each adds a version to ``history_path`` (by default
+    a folder under ``out``) and starts from the latest one there.
     """
     base = out or fresh_dir(spark, "full_build")
     g = sink_table(staging.stage_green(raw(spark, root, "green_trips_raw")), f"{base}/stg_green_tripdata")
@@ -30,10 +31,12 @@ def full_build(spark: SparkSession, root: str, out: str | None = None,
     daily = sink_table(marts.daily_trips(fact), f"{base}/fact_trips_daily")
     monthly = sink_table(marts.monthly_zone_revenue(fact), f"{base}/fct_monthly_zone_revenue")
     zones = sink_table(dimensions.dim_zones(raw(spark, root, "zone_lookup")), f"{base}/dim_zones")
-    prior = spark.read.parquet(history_path) if history_path else spark.createDataFrame([], HISTORY_SCHEMA)
+    kept = history_path or f"{base}/snap_zones"
+    prior = latest_version(spark, kept)[1]
+    prior = spark.createDataFrame([], HISTORY_SCHEMA) if prior is None else prior
     source = zones.select("location_id", "borough", "zone", "service_zone")
     history.validate_keys(source)
-    snap = sink_table(history.scd2_apply(prior, source, run_ts), f"{base}/snap_zones")
+    snap = store_version(history.scd2_apply(prior, source, run_ts), kept)
     tables = [
         ("stg_green_tripdata", g),
         ("stg_yellow_tripdata", y),

@@ -20,7 +20,7 @@ from tripcraft.sources.sinks import sink_table
 
 def _run_times(copies: DataFrame) -> list[str]:
     """The distinct run times, oldest first (one value per run, not per row)."""
-    rows = copies.select(F.date_format("run_ts", "yyyy-MM-dd HH:mm:ss").alias("t")).distinct().orderBy("t").collect()
+    rows = copies.select(F.col("run_ts").cast("string").alias("t")).distinct().orderBy(F.col("t").cast("timestamp_ntz")).collect()
     return [r.t for r in rows]
 
 

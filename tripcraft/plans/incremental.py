@@ -1,125 +1,120 @@
 """Incremental loads of the fact and its marts, batch by monthly source file.
 
-A batch is the raw rows of both feeds whose ``source_file`` names one month.
-Batches run in month order; each is one distributed job, and the list of
-months is the only thing the driver holds.
+A batch is the raw rows of both feeds whose files carry one month in their name.  ``load_month`` and its siblings load
+one month into a stored table, new or not; loading a month again changes nothing.  The jobs below load all months in
+order, then some of them again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.functions import day_of, month_of
 from tripcraft.operators import facts, marts
 from tripcraft.plans.common import raw
-from tripcraft.session import fresh_dir
-from tripcraft.sources.sinks import append_new_keys, merge_by_key, overwrite_partitions
+from tripcraft.session import checkpoint_root, fresh_dir
+from tripcraft.sources.sinks import append_new_keys, current_file_rows, latest_version, merge_by_key, replace_file_rows, store_version
 
 TRIP_KEY = ["service_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
 
 
-def file_month(source_file: str = "source_file"):
+def file_month(source_file: str = "source_file") -> Column:
     """First day of the year-month written in a monthly file's name."""
     return F.to_date(F.concat(F.regexp_extract(F.col(source_file), r"(\d{4}-\d{2})", 1), F.lit("-01")))
 
 
-def file_months(*raws: DataFrame) -> list[str]:
-    """Distinct file months (as 'YYYY-MM-01') across feeds, oldest first."""
-    months = None
-    for r in raws:
-        m = r.select(file_month().alias("m")).distinct()
-        months = m if months is None else months.union(m)
-    return [str(row.m) for row in months.distinct().orderBy("m").collect() if row.m is not None]
+def files_by_month(green: DataFrame, yellow: DataFrame) -> dict[str, list[str]]:
+    """Names of the monthly files of both feeds under their month ('YYYY-MM'), oldest first."""
+    names = green.select("source_file").union(yellow.select("source_file")).where("source_file is not null").distinct().collect()
+    months: dict[str, list[str]] = {}
+    for name in sorted(row[0] for row in names):
+        if found := re.search(r"\d{4}-\d{2}", name):
+            months.setdefault(found[0], []).append(name)
+    return dict(sorted(months.items()))
 
 
-def batch_fact(green: DataFrame, yellow: DataFrame, month: str, keep: list[str] | None = None) -> DataFrame:
-    """Fact rows of the files of one month, through staging and fact rules."""
-    m = F.lit(month).cast("date")
-    return facts.fact_from_raw(green.where(file_month() == m), yellow.where(file_month() == m), keep)
+def batch_fact(green: DataFrame, yellow: DataFrame, files: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Fact rows of the given files, through staging and fact rules; only these files' rows are read."""
+    chosen = F.col("source_file").isin(files)
+    return facts.fact_from_raw(green.where(chosen), yellow.where(chosen), keep)
 
 
-def _batches(spark: SparkSession, root: str, reload: int) -> tuple[DataFrame, DataFrame, list[str]]:
+def _batches(spark: SparkSession, root: str, reload: int) -> tuple[DataFrame, DataFrame, list[list[str]]]:
     g, y = raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw")
-    months = file_months(g, y)
-    again = months[:reload] + months[-reload:] if reload else []
-    return g, y, months + again
+    months = list(files_by_month(g, y).values())
+    return g, y, months + (months[:reload] + months[-reload:] if reload else [])
 
 
-def incremental_fact_by_month(spark: SparkSession, root: str, out: str | None = None, reload: int = 1) -> DataFrame:
-    """Load the fact month by month into a table partitioned by source file.
+def load_month(green: DataFrame, yellow: DataFrame, files: list[str], path: str) -> None:
+    """Load the fact rows of one month's files into the table at ``path``, replacing what these files gave before."""
+    replace_file_rows(batch_fact(green, yellow, files, keep=["source_file"]), files, path)
 
-    Each batch replaces exactly the partitions of its own files (dynamic
-    partition overwrite), so reloading a month is safe and changes nothing.
-    """
+
+def incremental_fact_by_month(spark: SparkSession, root: str, out: str | None = None, reload: int = 1) -> DataFrame:
+    """Load the fact month by month into a table partitioned by source file."""
     path = f"{out or fresh_dir(spark, 'incremental_fact_by_month')}/fact_trips"
     g, y, months = _batches(spark, root, reload)
-    for m in months:
-        overwrite_partitions(batch_fact(g, y, m, keep=["source_file"]), path, ["source_file"])
-    return spark.read.parquet(path)
+    for files in months:
+        load_month(g, y, files, path)
+    columns = batch_fact(g, y, [], keep=["source_file"]).columns
+    return current_file_rows(spark, path).select(*columns)
 
 
 def incremental_trips_by_key(spark: SparkSession, root: str, out: str | None = None, reload: int = 1) -> DataFrame:
     """Append each batch's fact rows whose natural trip key is not stored yet."""
     path = f"{out or fresh_dir(spark, 'incremental_trips_by_key')}/fact_trips"
     g, y, months = _batches(spark, root, reload)
-    for i, m in enumerate(months):
-        append_new_keys(spark, batch_fact(g, y, m), path, TRIP_KEY, exists=i > 0)
+    for files in months:
+        append_new_keys(batch_fact(g, y, files), path, TRIP_KEY)
     return spark.read.parquet(path)
 
 
-def _recompute_touched(spark: SparkSession, root: str, out: str | None, label: str, key_of, summarise,
-                       key: list[str]) -> DataFrame:
-    """Append each batch to a stored fact, recompute the summary rows of the
-    keys the batch touches from all stored rows, and merge them over the
-    stored summary (a new version folder per batch)."""
+def update_summary(green: DataFrame, yellow: DataFrame, files: list[str], base: str, label: str, keys: dict[str, Column], summarise) -> DataFrame:
+    """Load one month into the fact under ``base`` and bring the stored summary ``label`` up to date.
+
+    Only keys that the month's files touch, by their new rows or by those they gave before, are computed anew, from the
+    stored trips of the pickup months concerned.  The summary is stored as a new version.
+    """
+    spark, path = green.sparkSession, f"{base}/fact_so_far"
+    checkpoint_root(spark)
+    of_month = lambda df: df.withColumn("trip_month", month_of("pickup_datetime"))
+    key_columns = [column.alias(name) for name, column in keys.items()]
+    batch = of_month(batch_fact(green, yellow, files, keep=["source_file"]))
+    touched = batch.select("trip_month", *key_columns)
+    before = current_file_rows(spark, path)
+    if before is not None:
+        touched = touched.union(before.where(F.col("source_file").isin(files)).select("trip_month", *key_columns))
+    touched = touched.distinct().checkpoint()
+    replace_file_rows(batch, files, path, ("trip_month",))
+    months = [row[0] for row in touched.select("trip_month").distinct().collect()]
+    stored = current_file_rows(spark, path).where(F.col("trip_month").isin(months))
+    hit = touched.select(*[F.col(name).alias(f"touched_{name}") for name in keys]).distinct()
+    same = F.lit(True)
+    for name, column in keys.items():
+        same = same & column.eqNullSafe(F.col(f"touched_{name}"))
+    changed = summarise(stored.join(hit, same, "left_semi"))
+    return store_version(merge_by_key(latest_version(spark, f"{base}/{label}")[1], changed, touched, list(keys)), f"{base}/{label}")
+
+
+def _summary_by_month(spark: SparkSession, root: str, out: str | None, label: str, keys: dict[str, Column], summarise) -> DataFrame:
     base = out or fresh_dir(spark, label)
-    fact_path = f"{base}/fact_so_far"
     g, y, months = _batches(spark, root, 0)
-    tmp = [f"__{n}" for n, _ in key_of()]
-    current = None
-    for i, m in enumerate(months):
-        batch = batch_fact(g, y, m)
-        batch.write.mode("append").parquet(fact_path)
-        touched = batch.select(*[c.alias(t) for (_, c), t in zip(key_of(), tmp)]).distinct()
-        stored = spark.read.parquet(fact_path)
-        affected = (
-            stored.select("*", *[c.alias(t) for (_, c), t in zip(key_of(), tmp)])
-            .join(touched, tmp, "left_semi")
-            .drop(*tmp)
-        )
-        nxt = merge_by_key(current, summarise(affected), key)
-        version = f"{base}/{label}/v={i:04d}"
-        nxt.write.mode("overwrite").parquet(version)
-        current = spark.read.parquet(version)
+    current = summarise(batch_fact(g, y, []))
+    for files in months:
+        current = update_summary(g, y, files, base, label, keys, summarise)
     return current
 
 
-def _day_key():
-    return [("trip_date", day_of("pickup_datetime")), ("service_type", F.col("service_type"))]
-
-
-def _month_key():
-    return [
-        ("revenue_month", month_of("pickup_datetime")),
-        ("service_type", F.col("service_type")),
-        ("revenue_zone", F.col("pickup_location_id")),
-    ]
-
-
 def daily_trips_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Keep the daily summary current, recomputing only the days a batch touches.
-
-    The touched (day, service) pairs are recomputed from all fact rows stored
-    so far and merged over the stored summary.
-    """
-    return _recompute_touched(
-        spark, root, out, "fact_trips_daily", _day_key, marts.daily_trips, marts.DAILY_KEY
-    )
+    """Keep the daily summary current month by month, recomputing only the days and services that a month touches."""
+    keys = {"trip_date": day_of("pickup_datetime"), "service_type": F.col("service_type")}
+    return _summary_by_month(spark, root, out, "fact_trips_daily", keys, marts.daily_trips)
 
 
 def monthly_revenue_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Upsert monthly zone revenue for the (month, service, zone) keys a batch touches."""
-    return _recompute_touched(
-        spark, root, out, "fct_monthly_zone_revenue", _month_key, marts.monthly_zone_revenue, marts.MONTHLY_KEY
-    )
+    """Upsert monthly zone revenue for the (month, service, zone) keys that a month's files touch."""
+    keys = {"revenue_month": month_of("pickup_datetime"), "service_type": F.col("service_type"), "revenue_zone": F.col("pickup_location_id")}
+    return _summary_by_month(spark, root, out, "fct_monthly_zone_revenue", keys, marts.monthly_zone_revenue)

@@ -132,11 +132,13 @@ def staging_quarantine(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def staging_tests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build and store both staging tables, then run the ten data tests on them."""
+    """Build and store both staging tables, then run the ten data tests on them; a failing test raises."""
     base = out or fresh_dir(spark, "staging_tests")
     g = sink_table(staging.stage_green(raw(spark, root, "green_trips_raw")), f"{base}/stg_green_tripdata")
     y = sink_table(staging.stage_yellow(raw(spark, root, "yellow_trips_raw")), f"{base}/stg_yellow_tripdata")
-    return quality.staging_tests(g, y)
+    results = quality.staging_tests(g, y)
+    quality.assert_tests_pass(results)
+    return results
 
 
 def raw_null_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -157,3 +159,11 @@ def zone_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.raw_row_counts(raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw"))
+
+
+def feed_month_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return quality.feed_month_inventory(raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw"))
+
+
+def late_arriving_trips(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arriving_trips(raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw"))

@@ -24,12 +24,11 @@ def sink_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def sink_day_partitioned(df: DataFrame, path: str, ts_col: str, date_col: str = "pickup_date") -> DataFrame:
     """Replace the whole table at ``path``, one folder per calendar day of ``ts_col``.
 
-    Rows are shuffled by day first so each day is written by one task as one
-    file, instead of every task writing a small file into every day.
+    Rows are gathered by day first, so that a day makes few files; a day with very many rows is split among tasks.
     """
     out = df.withColumn(date_col, F.to_date(F.col(ts_col)))
     (
-        out.repartition(F.col(date_col))
+        out.hint("rebalance", F.col(date_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(date_col)
@@ -44,25 +43,59 @@ def sink_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; all others stay."""
-    (
-        df.repartition(*[F.col(c) for c in partition_by])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest version of the table at ``path``; 0 and None if there is none."""
+    if not path_exists(spark, path):
+        return 0, None
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return (newest, versions.where(F.col("version") == newest).drop("version")) if newest else (0, None)
+
+
+def store_version(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``path``; earlier versions stay readable, also if this fails."""
+    spark = df.sparkSession
+    number = latest_version(spark, path)[0] + 1
+    df.write.mode("overwrite").parquet(f"{path}/version={number}")
+    return spark.read.parquet(f"{path}/version={number}")
 
 
-def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, key: list[str], exists: bool) -> None:
+def current_file_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the table at ``path`` that came with the latest load of their source file, None before the first load."""
+    if not path_exists(spark, f"{path}/loads"):
+        return None
+    loads = spark.read.parquet(f"{path}/loads").groupBy("source_file").agg(F.max("load").alias("load"))
+    return spark.read.parquet(f"{path}/rows").join(loads, ["source_file", "load"], "left_semi").drop("load")
+
+
+def replace_file_rows(df: DataFrame, files: list[str], path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Make ``df`` the only rows of the source files ``files`` in the table at ``path``; other files' rows stay.
+
+    Rows are stored by file and load, and a list of loads says which load of a file counts.  The list is written last,
+    so a load that breaks off changes nothing, and a file without any row left loses its old ones.
+    """
+    spark = df.sparkSession
+    number = spark.read.parquet(f"{path}/loads").agg(F.max("load")).first()[0] + 1 if path_exists(spark, f"{path}/loads") else 1
+    columns = ["source_file", "load", *partition_by]
+    rows = df.withColumn("load", F.lit(number))
+    rows.hint("rebalance", *[F.col(c) for c in columns]).write.mode("append").partitionBy(*columns).parquet(f"{path}/rows")
+    spark.createDataFrame([(name, number) for name in files], "source_file string, load int").coalesce(1).write.mode("append").parquet(f"{path}/loads")
+
+
+def append_new_keys(batch: DataFrame, path: str, key: list[str]) -> None:
     """Append rows of ``batch`` whose key is not stored at ``path`` yet.
 
     The stored keys are read as a distinct projection and removed with an
     anti join; every batch row with a new key is appended, so repeated rows
     of a new key arrive together.
     """
-    if exists:
+    spark = batch.sparkSession
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*key).distinct().alias("stored")
         batch = batch.alias("batch").join(stored, _null_safe_keys("batch", "stored", key), "left_anti")
     batch.write.mode("append").parquet(path)
@@ -76,15 +109,12 @@ def _null_safe_keys(left: str, right: str, key: list[str]):
     return cond
 
 
-def merge_by_key(current: DataFrame | None, changed: DataFrame, key: list[str]) -> DataFrame:
-    """Upsert: rows of ``changed`` replace rows of ``current`` with the same key.
+def merge_by_key(current: DataFrame | None, changed: DataFrame, touched: DataFrame, key: list[str]) -> DataFrame:
+    """Upsert: rows of ``changed`` replace all rows of ``current`` whose key is in ``touched``.
 
-    Keys compare null-safely.  The result is a lazy DataFrame; store it to a
-    new version folder.
+    Keys compare null-safely.  The result is a lazy DataFrame; store it as a new version.
     """
     if current is None:
         return changed
-    kept = current.alias("cur").join(
-        changed.select(*key).alias("chg"), _null_safe_keys("cur", "chg", key), "left_anti"
-    )
+    kept = current.alias("cur").join(touched.select(*key).alias("chg"), _null_safe_keys("cur", "chg", key), "left_anti")
     return kept.unionByName(changed)

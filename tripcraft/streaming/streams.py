@@ -18,10 +18,13 @@ from pyspark.sql import types as T
 from tripcraft.functions import day_of
 from tripcraft.operators import facts, reports, staging
 
+# Files older than this against the newest one would be ignored; a century takes in whatever a landing folder holds.
+MAX_FILE_AGE = "36500d"
+
 
 def raw_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 4) -> DataFrame:
     """Parquet files landing in ``folder``, oldest first, a few per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE).parquet(folder)
 
 
 def fact_stream(green: DataFrame, yellow: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def daily_revenue(green: DataFrame, yellow: DataFrame, sink: str, checkpoint: st
 
 def ingest_csv_files(spark: SparkSession, landing: str, schema: T.StructType, sink: str, checkpoint: str,
                      time_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
-    """Take in each newly landed CSV file once, judged by path.
+    """Take in each newly landed CSV file once, judged by path; a malformed value stops the load.
 
     The file source records every path it has read in the checkpoint; a
     path seen before is skipped even if it lands again.  Each row carries the
@@ -111,7 +114,8 @@ def ingest_csv_files(spark: SparkSession, landing: str, schema: T.StructType, si
         .option("header", True)
         .option("enforceSchema", False)
         .option("timestampNTZFormat", time_format)
-        .option("maxFileAge", "3650d")
+        .option("mode", "FAILFAST")
+        .option("maxFileAge", MAX_FILE_AGE)
         .csv(landing)
         .withColumn("source_file", F.col("_metadata.file_name"))
     )

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tripcraft.operators import quality
@@ -95,7 +96,7 @@ def test_ingest_stops_at_a_malformed_value(spark, tmp_path):
     landing.mkdir()
     (landing / "a.csv").write_text("at,x\n2019-01-01 00:00:00,1\nnot a time,2\n")  # deliberately corrupted
     schema = spark.createDataFrame([], "at timestamp_ntz, x int").schema
-    with pytest.raises(Exception, match="MALFORMED|malformed|FAILFAST"):
+    with pytest.raises(StreamingQueryException):
         streams.ingest_csv_files(spark, str(landing), schema, str(tmp_path / "out"), str(tmp_path / "state"))
 
 

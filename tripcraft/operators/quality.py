@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripcraft.operators import facts, staging
 from tripcraft.schemas import GREEN, YELLOW, FeedRules
 
 NOT_NULL_COLUMNS = ["vendor_id", "pickup_location_id", "dropoff_location_id", "trip_distance"]
@@ -184,3 +185,33 @@ def raw_row_counts(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
     g = green_raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(GREEN.label).alias("service_type"), "raw_rows")
     y = yellow_raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(YELLOW.label).alias("service_type"), "raw_rows")
     return g.unionByName(y)
+
+
+class ControlTotalError(AssertionError):
+    """A file's rows did not all arrive in the raw table."""
+
+
+def load_control_totals(delivered: DataFrame, green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
+    """Rows and money of each monthly file at every stage from the file to the fact.
+
+    ``delivered`` has source_file and file_rows of every file; the raw tables carry source_file.
+    """
+    loaded = green_raw.select("source_file", "total_amount").union(yellow_raw.select("source_file", "total_amount"))
+    union = staging.trips_unioned(staging.stage_green(green_raw, keep=["source_file"]), staging.stage_yellow(yellow_raw, keep=["source_file"]))
+    rows = lambda name: F.count(F.lit(1)).alias(name)
+    return (
+        delivered.join(loaded.groupBy("source_file").agg(rows("loaded_rows"), F.sum("total_amount").alias("loaded_amount")), "source_file", "left")
+        .join(union.groupBy("source_file").agg(rows("staged_rows")), "source_file", "left")
+        .join(facts.fact_trips(union).groupBy("source_file").agg(rows("fact_rows"), F.sum("total_amount").alias("fact_amount")), "source_file", "left")
+        .select(
+            F.initcap(F.substring_index("source_file", "_", 1)).alias("service_type"), "source_file", "file_rows",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("loaded_rows", "staged_rows", "fact_rows")], "loaded_amount", "fact_amount")
+    )
+
+
+def assert_all_loaded(totals: DataFrame) -> DataFrame:
+    """Raise :class:`ControlTotalError` if a file's rows and its loaded rows differ; return the totals."""
+    short = totals.where("file_rows <> loaded_rows").select("source_file", "file_rows", "loaded_rows").limit(5).collect()
+    if short:
+        raise ControlTotalError(f"rows lost or doubled in loading: {[tuple(row) for row in short]}")
+    return totals

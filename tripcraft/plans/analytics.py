@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import graph, sketches
+from tripcraft.operators import forecast, graph, occupancy, sketches
 from tripcraft.plans.common import fact
 
 
@@ -46,3 +46,11 @@ def trip_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     from tripcraft.operators import learning
 
     return learning.trip_anomaly_scores(fact(spark, root))
+
+
+def zone_demand_forecast(spark: SparkSession, root: str, month: str = "2020-12") -> DataFrame:
+    return forecast.zone_demand_forecast(fact(spark, root), month)
+
+
+def trips_underway_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.trips_underway_hourly(fact(spark, root))

@@ -4,48 +4,77 @@ once, and the staging data tests run (a failing test fails the build)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from tripcraft.operators import dimensions, facts, history, marts, quality, staging
 from tripcraft.plans.common import raw
+from tripcraft.plans.history_jobs import run_times
+from tripcraft.plans.incremental import files_by_month
 from tripcraft.schemas import HISTORY_SCHEMA
 from tripcraft.session import fresh_dir
 from tripcraft.sources.sinks import latest_version, sink_table, store_version
 
 
-def full_build(spark: SparkSession, root: str, out: str | None = None,
-               run_ts: str = "2021-01-01 00:00:00", history_path: str | None = None) -> DataFrame:
-    """Build and store all models under ``out`` and report rows per table.
+def build_tables(green: DataFrame, yellow: DataFrame, lookup: DataFrame, base: str, run_ts: str, history_path: str) -> dict[str, DataFrame]:
+    """Build and store all models under ``base``; the stored tables by name.
 
     Each layer is read back from storage before the next is built, so a lost
-    executor only recomputes from the last stored layer.  The zone history is
-    kept from build to build: each adds a version to ``history_path`` (by default
-    a folder under ``out``) and starts from the latest one there.
+    executor only recomputes from the last stored layer.  The zone history comes last: it
+    starts from the latest version at ``history_path`` and adds one, so a build that fails leaves it as it was.
     """
-    base = out or fresh_dir(spark, "full_build")
-    g = sink_table(staging.stage_green(raw(spark, root, "green_trips_raw")), f"{base}/stg_green_tripdata")
-    y = sink_table(staging.stage_yellow(raw(spark, root, "yellow_trips_raw")), f"{base}/stg_yellow_tripdata")
+    spark = green.sparkSession
+    g = sink_table(staging.stage_green(green), f"{base}/stg_green_tripdata")
+    y = sink_table(staging.stage_yellow(yellow), f"{base}/stg_yellow_tripdata")
     quality.assert_tests_pass(quality.staging_tests(g, y))
     union = sink_table(staging.trips_unioned(g, y), f"{base}/int_trips_unioned")
     fact = sink_table(facts.fact_trips(union), f"{base}/fact_trips")
     daily = sink_table(marts.daily_trips(fact), f"{base}/fact_trips_daily")
     monthly = sink_table(marts.monthly_zone_revenue(fact), f"{base}/fct_monthly_zone_revenue")
-    zones = sink_table(dimensions.dim_zones(raw(spark, root, "zone_lookup")), f"{base}/dim_zones")
-    kept = history_path or f"{base}/snap_zones"
-    prior = latest_version(spark, kept)[1]
-    prior = spark.createDataFrame([], HISTORY_SCHEMA) if prior is None else prior
+    zones = sink_table(dimensions.dim_zones(lookup), f"{base}/dim_zones")
     source = zones.select("location_id", "borough", "zone", "service_zone")
     history.validate_keys(source)
-    snap = store_version(history.scd2_apply(prior, source, run_ts), kept)
-    tables = [
-        ("stg_green_tripdata", g),
-        ("stg_yellow_tripdata", y),
-        ("int_trips_unioned", union),
-        ("fact_trips", fact),
-        ("fact_trips_daily", daily),
-        ("fct_monthly_zone_revenue", monthly),
-        ("dim_zones", zones),
-        ("snap_zones", snap),
-    ]
-    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
-    return spark.createDataFrame([(name, df.count()) for name, df in tables], schema)
+    return {
+        "stg_green_tripdata": g, "stg_yellow_tripdata": y, "int_trips_unioned": union, "fact_trips": fact,
+        "fact_trips_daily": daily, "fct_monthly_zone_revenue": monthly, "dim_zones": zones,
+        "snap_zones": store_version(history.scd2_apply(stored_history(spark, history_path), source, run_ts), history_path),
+    }
+
+
+def stored_history(spark: SparkSession, path: str) -> DataFrame:
+    """The latest zone history at ``path``, empty before the first build."""
+    latest = latest_version(spark, path)[1]
+    return spark.createDataFrame([], HISTORY_SCHEMA) if latest is None else latest
+
+
+def full_build(spark: SparkSession, root: str, out: str | None = None,
+               run_ts: str = "2021-01-01 00:00:00", history_path: str | None = None) -> DataFrame:
+    """Build and store all models under ``out`` and report rows per table.
+
+    The zone history is kept from build to build, by default in a folder under ``out``.
+    """
+    base = out or fresh_dir(spark, "full_build")
+    feeds = [raw(spark, root, f"{feed}_trips_raw") for feed in ("green", "yellow")]
+    tables = build_tables(*feeds, raw(spark, root, "zone_lookup"), base, run_ts, history_path or f"{base}/snap_zones")
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], "table_name string, rows long")
+
+
+def recurring_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build once for each stored zone copy, oldest first, on the monthly files that had arrived by then.
+
+    Reports for each build the rows of the fact, the zone versions that it opened and closed, and all versions.
+    """
+    base = out or fresh_dir(spark, "recurring_build")
+    kept = f"{base}/snap_zones"
+    green, yellow, copies = (raw(spark, root, name) for name in ("green_trips_raw", "yellow_trips_raw", "zone_extracts"))
+    months = files_by_month(green, yellow)
+    versions = lambda df: df.agg(F.count(F.lit(1)), F.count("valid_to")).first()
+    report = []
+    for run_ts in run_times(copies):
+        arrived = F.col("source_file").isin([name for month, names in months.items() if month <= run_ts[:7] for name in names])
+        zones = copies.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")).withColumnRenamed("location_id", "locationid")
+        had, had_closed = versions(stored_history(spark, kept))
+        tables = build_tables(green.where(arrived), yellow.where(arrived), zones, base, run_ts, kept)
+        has, has_closed = versions(tables["snap_zones"])
+        report.append((run_ts, tables["fact_trips"].count(), has - had, has_closed - had_closed, has))
+    rows = spark.createDataFrame(report, "run_ts string, fact_rows long, versions_opened long, versions_closed long, zone_versions long")
+    return rows.withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))

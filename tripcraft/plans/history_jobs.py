@@ -18,7 +18,7 @@ from tripcraft.session import fresh_dir
 from tripcraft.sources.sinks import sink_table
 
 
-def _run_times(copies: DataFrame) -> list[str]:
+def run_times(copies: DataFrame) -> list[str]:
     """The distinct run times, oldest first (one value per run, not per row)."""
     rows = copies.select(F.col("run_ts").cast("string").alias("t")).distinct().orderBy(F.col("t").cast("timestamp_ntz")).collect()
     return [r.t for r in rows]
@@ -26,7 +26,7 @@ def _run_times(copies: DataFrame) -> list[str]:
 
 def _apply_runs(spark: SparkSession, copies: DataFrame, base: str, by_timestamp: bool) -> DataFrame:
     current = spark.createDataFrame([], HISTORY_SCHEMA)
-    for i, t in enumerate(_run_times(copies)):
+    for i, t in enumerate(run_times(copies)):
         src = copies.where(F.col("run_ts") == F.lit(t).cast("timestamp_ntz"))
         history.validate_keys(src)
         nxt = history.scd2_apply_by_timestamp(current, src) if by_timestamp else history.scd2_apply(current, src, t)

@@ -21,11 +21,6 @@ from tripcraft.sources.sinks import append_new_keys, current_file_rows, latest_v
 TRIP_KEY = ["service_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
 
 
-def file_month(source_file: str = "source_file") -> Column:
-    """First day of the year-month written in a monthly file's name."""
-    return F.to_date(F.concat(F.regexp_extract(F.col(source_file), r"(\d{4}-\d{2})", 1), F.lit("-01")))
-
-
 def files_by_month(green: DataFrame, yellow: DataFrame) -> dict[str, list[str]]:
     """Names of the monthly files of both feeds under their month ('YYYY-MM'), oldest first."""
     names = green.select("source_file").union(yellow.select("source_file")).where("source_file is not null").distinct().collect()
@@ -72,23 +67,27 @@ def incremental_trips_by_key(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(path)
 
 
-def update_summary(green: DataFrame, yellow: DataFrame, files: list[str], base: str, label: str, keys: dict[str, Column], summarise) -> DataFrame:
-    """Load one month into the fact under ``base`` and bring the stored summary ``label`` up to date.
+#: Stored summaries of the fact: what their rows are keyed by, and how they are computed.
+SUMMARIES = {
+    "fact_trips_daily": (lambda: {"trip_date": day_of("pickup_datetime"), "service_type": F.col("service_type")}, marts.daily_trips),
+    "fct_monthly_zone_revenue": (
+        lambda: {"revenue_month": month_of("pickup_datetime"), "service_type": F.col("service_type"), "revenue_zone": F.col("pickup_location_id")},
+        marts.monthly_zone_revenue),
+}
+
 
-    Only keys that the month's files touch, by their new rows or by those they gave before, are computed anew, from the
-    stored trips of the pickup months concerned.  The summary is stored as a new version.
+def _update_summary(spark: SparkSession, files: list[str], base: str, label: str) -> DataFrame:
+    """Bring one stored summary up to date with the latest load of ``files``, as a new version.
+
+    Only keys that the files' rows touch are computed anew, from the stored trips of the pickup months concerned.  Rows of
+    all loads of the files count for that, so keys that only their earlier rows had are found too, also after a load
+    that broke off.
     """
-    spark, path = green.sparkSession, f"{base}/fact_so_far"
-    checkpoint_root(spark)
-    of_month = lambda df: df.withColumn("trip_month", month_of("pickup_datetime"))
-    key_columns = [column.alias(name) for name, column in keys.items()]
-    batch = of_month(batch_fact(green, yellow, files, keep=["source_file"]))
-    touched = batch.select("trip_month", *key_columns)
-    before = current_file_rows(spark, path)
-    if before is not None:
-        touched = touched.union(before.where(F.col("source_file").isin(files)).select("trip_month", *key_columns))
-    touched = touched.distinct().checkpoint()
-    replace_file_rows(batch, files, path, ("trip_month",))
+    keys_of, summarise = SUMMARIES[label]
+    keys = keys_of()
+    path = f"{base}/fact_so_far"
+    ever_loaded = spark.read.parquet(f"{path}/rows").where(F.col("source_file").isin(files))
+    touched = ever_loaded.select("trip_month", *[column.alias(name) for name, column in keys.items()]).distinct().checkpoint()
     months = [row[0] for row in touched.select("trip_month").distinct().collect()]
     stored = current_file_rows(spark, path).where(F.col("trip_month").isin(months))
     hit = touched.select(*[F.col(name).alias(f"touched_{name}") for name in keys]).distinct()
@@ -99,22 +98,48 @@ def update_summary(green: DataFrame, yellow: DataFrame, files: list[str], base:
     return store_version(merge_by_key(latest_version(spark, f"{base}/{label}")[1], changed, touched, list(keys)), f"{base}/{label}")
 
 
-def _summary_by_month(spark: SparkSession, root: str, out: str | None, label: str, keys: dict[str, Column], summarise) -> DataFrame:
+def load_and_summarise(green: DataFrame, yellow: DataFrame, files: list[str], base: str, labels: list[str]) -> list[DataFrame]:
+    """Load the given files into the fact under ``base`` and bring the named summaries up to date; returns these."""
+    spark = green.sparkSession
+    checkpoint_root(spark)
+    batch = batch_fact(green, yellow, files, keep=["source_file"]).withColumn("trip_month", month_of("pickup_datetime"))
+    replace_file_rows(batch, files, f"{base}/fact_so_far", ("trip_month",))
+    return [_update_summary(spark, files, base, label) for label in labels]
+
+
+def _summary_by_month(spark: SparkSession, root: str, out: str | None, label: str) -> DataFrame:
     base = out or fresh_dir(spark, label)
     g, y, months = _batches(spark, root, 0)
-    current = summarise(batch_fact(g, y, []))
+    current = SUMMARIES[label][1](batch_fact(g, y, []))
     for files in months:
-        current = update_summary(g, y, files, base, label, keys, summarise)
+        [current] = load_and_summarise(g, y, files, base, [label])
     return current
 
 
 def daily_trips_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep the daily summary current month by month, recomputing only the days and services that a month touches."""
-    keys = {"trip_date": day_of("pickup_datetime"), "service_type": F.col("service_type")}
-    return _summary_by_month(spark, root, out, "fact_trips_daily", keys, marts.daily_trips)
+    return _summary_by_month(spark, root, out, "fact_trips_daily")
 
 
 def monthly_revenue_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert monthly zone revenue for the (month, service, zone) keys that a month's files touch."""
-    keys = {"revenue_month": month_of("pickup_datetime"), "service_type": F.col("service_type"), "revenue_zone": F.col("pickup_location_id")}
-    return _summary_by_month(spark, root, out, "fct_monthly_zone_revenue", keys, marts.monthly_zone_revenue)
+    return _summary_by_month(spark, root, out, "fct_monthly_zone_revenue")
+
+
+def load_one_month(green: DataFrame, yellow: DataFrame, month: str, base: str) -> DataFrame:
+    """Load the files of ``month`` ('YYYY-MM') into the fact, daily and monthly tables stored under ``base``.
+
+    Reports each daily figure that the month's trips add or change: trip_date, service_type, payment_method, and its
+    trips and revenue before (null if new) and after.  Loading a month again leaves the tables as they are.
+    """
+    spark = green.sparkSession
+    files = files_by_month(green, yellow).get(month, [])
+    before = latest_version(spark, f"{base}/fact_trips_daily")[1]
+    after, _ = load_and_summarise(green, yellow, files, base, list(SUMMARIES))
+    before = after.where("false") if before is None else before
+    figures = lambda df, when: df.select(*marts.DAILY_KEY, F.col("trip_count").alias(f"trips_{when}"), F.col("total_revenue").alias(f"revenue_{when}"))
+    loaded = marts.daily_trips(current_file_rows(spark, f"{base}/fact_so_far").where(F.col("source_file").isin(files))).select(*marts.DAILY_KEY)
+    return (
+        loaded.join(figures(after, "after"), marts.DAILY_KEY).join(figures(before, "before"), marts.DAILY_KEY, "left")
+        .select(*marts.DAILY_KEY, "trips_before", "trips_after", "revenue_before", "revenue_after")
+    )

@@ -7,7 +7,7 @@ file is one read task; loads convert them once to day-partitioned Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,18 +34,70 @@ def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType, time_for
     )
 
 
-def load_feed_files(spark: SparkSession, path: str, schema: T.StructType, target: str, ts_col: str) -> tuple[DataFrame, int]:
+def load_feed_files(spark: SparkSession, path: str, schema: T.StructType, target: str, ts_col: str,
+                    keep_file_name: bool = False) -> tuple[DataFrame, int]:
     """Replace the raw table at ``target`` with all files at ``path``.
 
-    The table is partitioned by the calendar day of ``ts_col``.  The number
-    of rows loaded is observed during the write itself (no second pass).
+    The table is partitioned by the calendar day of ``ts_col``; with ``keep_file_name`` it also has the column
+    source_file.  The number of rows loaded is observed during the write itself (no second pass).
     """
     obs = Observation("rows_loaded")
     df = read_feed_csv(spark, path, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
+    if keep_file_name:
+        df = df.withColumn("source_file", F.col("_metadata.file_name"))
     stored = sink_day_partitioned(df, target, ts_col)
     return stored, int(obs.get["rows"])
 
 
+def delivered_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Data rows of each file at ``path``, counted as lines after the header, without parsing them: source_file, file_rows."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("source_file"))
+    return lines.groupBy("source_file").agg((F.count_if(F.col("value") != "") - 1).alias("file_rows"))
+
+
+def typed(text: Column, data_type: T.DataType) -> Column:
+    """A text as a value of ``data_type``, null if it is none; a whole number may be written with a decimal point."""
+    if isinstance(data_type, T.LongType):
+        number = text.try_cast("decimal(38,6)")
+        return F.when(number == F.floor(number), number).try_cast("long")
+    return text.try_cast(data_type)
+
+
+def read_uneven_files(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows of CSV files whose headers differ in order, case and columns: the readable ones, typed, and the others as text.
+
+    Columns are matched by name; one that a file lacks is null.  A row is unreadable if a value does not fit its column's
+    type or its number of values does not fit the header.  Both results carry source_file.  Files with the same header
+    are read together.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(path).select("path").collect():
+        header = spark.read.option("header", True).csv(row["path"]).columns
+        by_header.setdefault(tuple(name.lower() for name in header), []).append(row["path"])
+    texts = None
+    for header, paths in by_header.items():
+        as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*header, "unparsed")])
+        lines = spark.read.schema(as_text).option("header", True).option("columnNameOfCorruptRecord", "unparsed").csv(paths)
+        named = lines.select(
+            *[F.col(f.name) if f.name in header else F.lit(None).cast("string").alias(f.name) for f in schema.fields],
+            "unparsed", F.col("_metadata.file_name").alias("source_file"))
+        texts = named if texts is None else texts.union(named)
+    if texts is None:
+        raise FileNotFoundError(f"no files at {path}")
+    fits = F.col("unparsed").isNull()
+    for f in schema.fields:
+        fits = fits & (F.col(f.name).isNull() | typed(F.col(f.name), f.dataType).isNotNull())
+    readable = texts.where(fits).select(*[typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields], "source_file")
+    return readable, texts.where(~fits)
+
+
+def load_uneven_files(spark: SparkSession, path: str, schema: T.StructType, target: str, quarantine: str) -> DataFrame:
+    """Store the readable rows of uneven files at ``target`` and the others, as text, at ``quarantine``."""
+    readable, unreadable = read_uneven_files(spark, path, schema)
+    sink_table(unreadable, quarantine)
+    return sink_table(readable, target)
+
+
 def month_file_name(service: str, year: int, month: int) -> str:
     return f"{service}_tripdata_{year:04d}-{month:02d}.csv.gz"
 

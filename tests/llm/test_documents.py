@@ -190,6 +190,14 @@ def test_trees_tell_equality_and_place_of_edits(spark):
     assert 0.9 < found[0].near < 1 and found[1].near == found[3].near == 1 and found[2].near < 1
 
 
+def test_an_insertion_leaves_most_of_a_fingerprint(spark):
+    text = sentence(400, 8)
+    pairs = spark.createDataFrame([(text, "new " + text), (text, sentence(400, 9)), (text, text + "\r")], "x string, y string")
+    trees = merkle.with_tree(merkle.with_tree(pairs, "x", "a"), "y", "b")
+    near = [r[0] for r in trees.select(merkle.likeness(merkle.fingerprint("a"), merkle.fingerprint("b"))).collect()]
+    assert 0.9 < near[0] < 1 and near[1] < 0.1 and 0.9 < near[2] < 1
+
+
 @pytest.mark.parametrize("share, tilt", [(0.0, 0.5), (0.3, 0.0), (0.7, -0.5), (1.0, 0.5)])
 def test_due_moment_inverts_the_demand(spark, share, tilt):
     from pyspark.sql import functions as F

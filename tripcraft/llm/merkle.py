@@ -1,7 +1,8 @@
 """Fingerprints of documents as Merkle trees, which tell whether two texts are equal and where they differ.
 
 A text's lines are its paragraphs, ``SECTION_PARAGRAPHS`` of which make a section.  A paragraph is hashed from the
-hashes of its pieces of ``PIECE_CHARS`` characters, a section from its paragraphs, and the root from the sections.
+hashes of its pieces, a section from its paragraphs, and the root from the sections.  Where a piece ends depends on the
+text around it, not on its distance from the start, so an insertion changes only the pieces that it touches.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_CHARS = 32
+#: A piece ends after a word on "e", or after 64 characters without one; about 30 characters on average in European languages.
+PIECE = r"(?s).{1,64}?(?:e |\z)|.{1,64}"
 SECTION_PARAGRAPHS = 16
 #: Hexadecimal digits kept of the root and of each piece in a fingerprint.
 ROOT_DIGITS, PIECE_DIGITS = 32, 6
@@ -26,7 +28,7 @@ def with_tree(docs: DataFrame, text: str, name: str) -> DataFrame:
     have different trees.
     """
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    pieces = F.transform(paragraphs, lambda p: F.transform(F.regexp_extract_all(p, F.lit(rf"(?s).{{1,{PIECE_CHARS}}}"), 0), lambda x: F.sha2(x, 256)))
+    pieces = F.transform(paragraphs, lambda p: F.transform(F.regexp_extract_all(p, F.lit(PIECE), 0), lambda x: F.sha2(x, 256)))
     sections = F.transform(
         F.sequence(F.lit(0), F.floor((F.size(f"{name}.paragraphs") - 1) / SECTION_PARAGRAPHS).cast("int")),
         lambda i: _joint_hash(F.slice(f"{name}.paragraphs", i * SECTION_PARAGRAPHS + 1, SECTION_PARAGRAPHS)))

@@ -69,3 +69,8 @@ def duck_mid(sf_mid):
 @pytest.fixture(scope="session")
 def duck_small(sf_small):
     return duck_over(sf_small)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_root):
+    return duck_over(odd_root)

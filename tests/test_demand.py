@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from compare import assert_same_bag, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
@@ -23,13 +22,10 @@ def test_underway_by_hand(spark):
     assert found == [("A", at("08:00"), 2, 1.0), ("A", at("09:00"), 1, 1.0), ("A", at("10:00"), 1, 1.0), ("A", at("11:00"), 1, 1.0), ("A", at("12:00"), 1, 0.25), ("B", at("10:00"), 1, 0.5)]
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_underway_matches_sql(spark, data_root, tables):
-    from conftest import duck_over
-
-    root = f"{data_root}/{tables}"
-    df = trips_underway_hourly(spark, root)
-    assert_same_bag(spark_rows(df), duck_rows(duck_over(root), TRIPS_UNDERWAY_HOURLY_SQL), df.columns)
+def test_underway_matches_sql(spark, sf_small, duck_small, odd_root, duck_odd):
+    for root, duck in ((sf_small, duck_small), (odd_root, duck_odd)):
+        df = trips_underway_hourly(spark, root)
+        assert_same_bag(spark_rows(df), duck_rows(duck, TRIPS_UNDERWAY_HOURLY_SQL), df.columns)
 
 
 def test_forecast_beats_the_baseline_and_never_sees_the_month(spark, sf_mid):

@@ -1,15 +1,13 @@
 """Weighted PageRank of zones over the trip graph (pickup -> dropoff).
 
 The graph is first aggregated to one edge per zone pair, so its size is
-bounded by the number of distinct routes, not by trips.  Each power
-iteration is a join of the rank vector to the edges and one aggregation by
-destination; lineage is cut with ``checkpoint()`` every few iterations.
+bounded by the number of distinct routes, not by trips.  Each iteration is a
+join of the zones' flow to the edges and one aggregation by destination;
+``checkpoint()`` cuts the lineage after every few of them.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,59 +20,29 @@ def trip_edges(fact: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("double").alias("w")).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300,
-                   checkpoint_every: int = 10, broadcast_max_nodes: int = 5_000_000,
-                   edges_per_partition: int = 2_000_000) -> DataFrame:
+def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 300, check_every: int = 10) -> DataFrame:
     """PageRank with weighted edges; zones without outgoing trips spread evenly.
 
     rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + sum_dangling rank/N).
-    Iterates until the largest change of any rank is below ``tol``.
 
-    The transition table is hash-partitioned by destination once; while the
-    node count is within ``broadcast_max_nodes`` the rank vector is broadcast
-    to it each iteration, so the per-destination sums need no shuffle.
+    Whatever is spread evenly is the same for all zones, so ranks are proportional to the solution of
+    flow(v) = 1 + d * sum_u flow(u) w(u,v)/out(u), which needs no total in between.  Iterates until no rank changes by
+    ``tol`` or more within ``check_every`` iterations.
     """
-    spark = fact.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(fact.sparkSession)
     edges = trip_edges(fact).checkpoint()
-    n_edges = edges.count()
-    parts = max(1, math.ceil(n_edges / edges_per_partition))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = (
-        edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .repartition(parts, "dst").checkpoint()
-    )
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    dangling = nodes.join(out.select(F.col("src").alias("id")), "id", "left_anti").withColumn("dangling", F.lit(True))
-    flagged = nodes.join(dangling, "id", "left").select(
-        "id", F.coalesce(F.col("dangling"), F.lit(False)).alias("dangling")
-    ).repartition(parts, "id").checkpoint()
-    n = flagged.count()
-    small = n <= broadcast_max_nodes
-
-    def bc(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dm = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
-        contrib = trans.join(bc(ranks.select(F.col("id").alias("src"), "rank")), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("rank")).alias("c")
-        )
-        base = F.lit((1 - damping) / n) + F.lit(damping * dm / n)
-        new = flagged.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "dangling", (base + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
-        )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        stats = new.join(ranks.select("id", F.col("rank").alias("old")), "id").agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dm"),
-        ).first()
-        ranks.unpersist()
-        ranks = new
-        dm = stats["dm"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} iterations")
-    return ranks.select(F.col("id").alias("location_id"), "rank")
+    moves = edges.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("share")).checkpoint()
+    start = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().select("id", F.lit(1.0).alias("flow")).checkpoint()
+    flow, change = start, None
+    for _ in range(0, max_iter, check_every):
+        before = flow.select("id", F.col("flow").alias("old"))
+        for _ in range(check_every):
+            arriving = moves.join(flow.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), (F.col("share") * F.col("flow")).alias("flow"))
+            flow = arriving.union(start).groupBy("id").agg(F.sum("flow").alias("flow"))
+        flow = flow.checkpoint()
+        total, moved = flow.join(before, "id").agg(F.sum("flow"), F.max(F.abs(F.col("flow") - F.col("old")))).first()
+        change = moved / total if total else 0.0
+        if change < tol:
+            return flow.select(F.col("id").alias("location_id"), (F.col("flow") / F.lit(total or 1.0)).alias("rank"))
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} iterations")

@@ -3,7 +3,7 @@ demand-profile clusters of pickup zones, and per-trip anomaly scores.
 
 Training and scoring run on Spark ML (distributed fitting with tree
 aggregation); norms for anomaly scores are per-group approximate
-percentiles, joined back to every trip with a size-checked broadcast.
+percentiles, stored once and joined back to every trip.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from tripcraft.operators.reports import SUSPICIOUS_RULES
 from tripcraft.functions import any_rule
+from tripcraft.session import fresh_dir
+from tripcraft.sources.sinks import sink_table
+
 
 def is_plausible() -> F.Column:
     """Whether a trip breaks no plausibility rule and has a positive total."""
@@ -121,26 +124,24 @@ ANOMALY_FEATURES = [
 ]
 
 
-def trip_anomaly_scores(fact: DataFrame, group: list[str] | None = None, broadcast_max_rows: int = 1_000_000) -> DataFrame:
+def trip_anomaly_scores(fact: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Robust z-scores of speed, distance, fare and duration for every trip.
 
     Norms are learned per ``group`` (default service and pickup hour): the
     median and the median absolute deviation (scaled by 1.4826) of each
     measure.  ``anomaly_score`` is the largest absolute z-score of a trip.
+    The norms are stored, so that Spark knows their size when it plans the joins.
     """
+    folder = fresh_dir(fact.sparkSession, "trip-norms")
     group = group or ["service_type", "pickup_hour"]
-    med = fact.groupBy(*group).agg(
+    med = sink_table(fact.groupBy(*group).agg(
         *[F.percentile_approx(F.col(c).cast("double"), 0.5, 10_000).alias(f"med_{c}") for c, _ in ANOMALY_FEATURES]
-    )
-    if med.count() <= broadcast_max_rows:
-        med = F.broadcast(med)
+    ), f"{folder}/medians")
     dev = fact.join(med, group).groupBy(*group).agg(
         *[F.percentile_approx(F.abs(F.col(c) - F.col(f"med_{c}")), 0.5, 10_000).alias(f"mad_{c}")
           for c, _ in ANOMALY_FEATURES]
     )
-    norms = med.join(dev, group)
-    if norms.count() <= broadcast_max_rows:
-        norms = F.broadcast(norms)
+    norms = sink_table(med.join(dev, group), f"{folder}/norms")
     scored = fact.join(norms, group, "left")
     zs = []
     for c, z in ANOMALY_FEATURES:

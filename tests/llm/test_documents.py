@@ -83,6 +83,20 @@ def test_one_document_of_each_group_stays(documents):
     assert simhash.without_near_duplicates(documents([])).count() == 0
 
 
+def test_every_group_keeps_a_row_whatever_its_ids_are(documents):
+    alone, paired, same_id = sentence(50, 5), sentence(50, 6), sentence(50, 7)
+    rows = [(None, alone, "s"), (None, alone, "s"), (None, sentence(50, 8), "s"), (None, paired, "s"), (9, paired, "s"), (9, same_id, "s"), (0, None, "s"), (None, "", "s")]
+    kept = simhash.without_near_duplicates(documents(rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, alone), (None, sentence(50, 8)), (9, paired), (9, same_id), (0, None)])
+
+
+def test_repeated_documents_are_learned_from_once(spark, documents):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    rows = [(i, sentence(20, i), "s") for i in range(40)]
+    once, often = (quality.fit_quality_model(documents(r), labels) for r in (rows, rows + rows[:10] * 20))
+    assert (once.weights == often.weights).all() and once.bias == often.bias
+
+
 def test_quality_is_learned_and_held_out_rows_are_judged(spark, documents):
     good = [(i, sentence(40, i), "s") for i in range(400)]
     bad = [(1000 + i, " ".join(w + "!!" for w in sentence(40, i).upper().split()), "s") for i in range(200)]

@@ -113,7 +113,8 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel:
     """Learn from up to ``sample_docs`` labelled documents outside the held-out quarter, chosen by a hash of their ids.
 
-    A document with several labels counts as good if at least half of them say so; null labels are ignored.
+    A document with several labels counts as good if at least half of them say so; null labels are ignored.  Of several
+    texts with one id the first in code point order is learned from.
     """
     chosen = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -125,14 +126,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAM
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([b"".join(x.tobytes() for x in feature_shares(t)) for t in texts])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most sample_docs small rows
-            .select("doc_id", "label", packed("text").alias("features")).collect())
-    samples, seen = [], set()
-    for row in sorted(rows, key=lambda r: (r["doc_id"], bytes(r["features"]))):
-        if row["doc_id"] not in seen:
-            seen.add(row["doc_id"])
-            half = len(row["features"]) // 2
-            samples.append((np.frombuffer(row["features"][:half], np.uint32), np.frombuffer(row["features"][half:], np.float32), row["label"]))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    rows = texts.select("doc_id", "label", packed("text").alias("features")).collect()  # at most sample_docs rows, as in ``chosen``
+    samples = []
+    for row in sorted(rows, key=lambda r: r["doc_id"]):
+        half = len(row["features"]) // 2
+        samples.append((np.frombuffer(row["features"][:half], np.uint32), np.frombuffer(row["features"][half:], np.float32), row["label"]))
     return train(samples)
 
 

@@ -112,6 +112,15 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return pairs.select(F.explode(compare("members", "other_members")).alias("link")).select("link.a", "link.b").distinct()
 
 
+def component_firsts(prints: DataFrame, member: Column, radius: int = RADIUS) -> DataFrame:
+    """(fingerprint, root, first) for each distinct fingerprint: ``first`` is the smallest ``member`` of its component."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(member).alias("member"))
+    roots = component_roots(fingerprint_links(distinct, radius))
+    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "member", F.coalesce("root", "fingerprint").alias("root"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("member").alias("first")), "root").select("fingerprint", "root", "first")
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per input row: doc_id, fingerprint (16 hex digits), component_id.
 
@@ -121,28 +130,27 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     """
     checkpoint_root(docs.sparkSession)
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(fingerprint_links(distinct, radius))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    component = component_firsts(prints, F.col("doc_id"), radius).select("fingerprint", F.col("first").alias("component_id"))
     return prints.join(component, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` with one document of each component kept: that with the smallest doc_id.
+    """The rows of ``docs`` with one row of each component kept: that with the smallest doc_id.
 
-    Rows that repeat the kept doc_id are reduced to one.  Rows with a null doc_id stay only where no row of their
-    component has an id; then one stays.  All columns are kept as they are.
+    Rows without an id come after all others, and a hash of the text decides between different texts of one id, so every
+    component keeps a row whatever its ids are.  Of repeated rows one stays.  All columns are kept as they are.
     """
-    found = near_duplicate_components(docs.select("doc_id", "text"), shingle_words, radius)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("row_id"))
-    chosen = packed.join(kept, packed["row_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    first = Window.partitionBy("row_id").orderBy(F.xxhash64("row.text"))
-    return chosen.withColumn("copy", F.row_number().over(first)).where("copy = 1").select("row.*")
+    checkpoint_root(docs.sparkSession)
+    no_id, known_id, content = F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), F.xxhash64("text")
+    row_key = ["no_id", "known_id", "content"]
+    keys = [no_id.alias("no_id"), known_id.alias("known_id"), content.alias("content")]
+    prints = docs.select(*keys, fingerprint("text", shingle_words).alias("fingerprint")).checkpoint()
+    kept = component_firsts(prints, F.struct(*row_key), radius).select("first.*").distinct()
+    others = F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *keys, F.xxhash64(others).alias("draw"))
+    repeats = Window.partitionBy(*row_key).orderBy("draw")
+    return packed.join(kept, row_key, "left_semi").withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

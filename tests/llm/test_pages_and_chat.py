@@ -32,7 +32,7 @@ def test_archives_survive_records_inside_payloads(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "PART_BYTES", 700)
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"  # a made-up record as payload
     pages = [(i, f"http://example.org/{i}", inner * (i % 4) + "x" * i) for i in range(60)]
-    pages += [(100, None, None), (101, "a\r\nb", "é" * 200), (102, "u", "é" * 200), (103, "u", "short"), (104, "u", "short"), (None, "u", "é" * 200)]
+    pages += [(100, None, None), (101, "a\r\nb", "é" * 200), (102, "u", "é" * 200), (103, "u", "short"), (104, "u", "short"), (105, "u" * 70_000, "after a very long URL"), (None, "u", "é" * 200)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     warc.write_archives(table.repartition(2), str(tmp_path / "archives"))
     found = {(r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest) for r in warc.archived_pages(spark, str(tmp_path / "archives")).collect()}

@@ -35,7 +35,8 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str = CRAWLED_AT)
     """Write one record per row of ``pages`` (page_id, url, html) to archives in the new ``folder``.
 
     Of equal payloads of at least ``LEAST_SHARED_BYTES`` bytes, that with the smallest page_id is stored as a response and
-    the others as revisits that refer to it.  A null html is an empty payload; a null url is left out of the record.
+    the others as revisits that refer to it.  A null html is an empty payload; a null url is left out of the record, and so
+    is one too long for a header that readers accept.
     Spark's text writer ends every line with the two line breaks that end a WARC record.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -51,12 +52,13 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str = CRAWLED_AT)
     record_id = lambda page_id: F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     stored = F.when(F.col("revisit"), "").otherwise(F.col("html"))
+    url = F.when(F.octet_length("url") < HEADER_BYTES - 1024, F.regexp_replace("url", r"[\r\n]", ""))
     record = F.concat(
         F.lit(MAGIC.decode()),
         line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         line("WARC-Record-ID", record_id(F.col("page_id"))),
         line("WARC-Date", F.lit(crawled_at)),
-        F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")), F.lit("")),
+        F.coalesce(line("WARC-Target-URI", url), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(F.col("revisit"), F.concat(
             line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),

@@ -6,8 +6,6 @@ labelled URLs.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -78,10 +76,11 @@ def spelling(host: Column, path: Column) -> Column:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in table: url, label (1: block)."""
-    names = [(name, label) for label, group in ((0, ALLOWED_NAMES), (1, BLOCKED_NAMES)) for name in group]
-    rows = [f"('https://{prefix}{name}.example.{zone}{path}', {label}D)"
-            for name, label in names for prefix, path, zone in product(PREFIXES, PATHS, ("com", "net"))]
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(url, label)")
+    names = ", ".join(f"('{name}', {label}D)" for label, group in ((0, ALLOWED_NAMES), (1, BLOCKED_NAMES)) for name in group)
+    table = spark.sql(f"SELECT * FROM VALUES {names} AS t(name, label)")
+    for column, values in (("prefix", PREFIXES), ("path", PATHS), ("zone", ("com", "net"))):
+        table = table.withColumn(column, F.explode(F.array(*map(F.lit, values))))
+    return table.select(F.concat(F.lit("https://"), "prefix", "name", F.lit(".example."), "zone", "path").alias("url"), "label")
 
 
 def fit_url_model(labelled: DataFrame) -> PipelineModel:

@@ -6,7 +6,6 @@ from tripcraft.functions.columns import (
     VENDOR_NAMES,
     any_rule,
     day_of,
-    exact_sum,
     first_matching_label,
     flag_equals,
     hour_of,
@@ -32,7 +31,6 @@ __all__ = [
     "VENDOR_NAMES",
     "any_rule",
     "day_of",
-    "exact_sum",
     "first_matching_label",
     "flag_equals",
     "hour_of",

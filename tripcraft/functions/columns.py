@@ -178,12 +178,3 @@ def surrogate_key(*cols: ColumnOrName) -> Column:
     """
     parts = [F.coalesce(col(c).cast("string"), F.lit(NULL_KEY_MARKER)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
-
-
-def exact_sum(c: ColumnOrName, precision: int = 18, scale: int = 4) -> Column:
-    """Order-independent sum of a money or distance column.
-
-    Summing as a fixed-point decimal makes the result the same however rows
-    are split across tasks; the result comes back as a double.
-    """
-    return F.sum(col(c).cast(f"decimal({precision},{scale})")).cast("double")

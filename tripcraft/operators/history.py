@@ -190,27 +190,6 @@ def scd1_overwrite(dim: DataFrame, updates: DataFrame, key: str = "location_id",
     )
 
 
-def scd3_apply(dim: DataFrame, updates: DataFrame, key: str = "location_id", tracked: str = "borough",
-               attrs: list[str] | None = None) -> DataFrame:
-    """Apply one copy to a type 3 dimension: keep the last different ``tracked`` value.
-
-    ``dim`` has ``key``, the attributes and ``previous_<tracked>``.
-    """
-    attrs = attrs or ATTRS
-    prev = f"previous_{tracked}"
-    d = dim.select(key, *attrs, prev).alias("d")
-    u = updates.select(key, *attrs).withColumn("_hit", F.lit(True)).alias("u")
-    j = d.join(u, F.col(f"d.{key}") == F.col(f"u.{key}"), "full_outer")
-    hit = F.col("u._hit").isNotNull()
-    in_d = F.col(f"d.{key}").isNotNull()
-    moved = hit & in_d & ~F.col(f"u.{tracked}").eqNullSafe(F.col(f"d.{tracked}"))
-    return j.select(
-        F.coalesce(F.col(f"u.{key}"), F.col(f"d.{key}")).alias(key),
-        *[F.when(hit, F.col(f"u.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in attrs],
-        F.when(moved, F.col(f"d.{tracked}")).otherwise(F.col(f"d.{prev}")).alias(prev),
-    )
-
-
 def scd3_from_copies(copies: DataFrame, key: str = "location_id", run_col: str = "run_ts",
                      tracked: str = "borough", attrs: list[str] | None = None) -> DataFrame:
     """Type 3 table of a whole sequence of copies in one window pass per key."""

@@ -2,9 +2,8 @@
 
 Every report aggregates the fact first (one shuffle with map-side partial
 aggregation) and only then joins, ranks or windows the small aggregate.
-Dimension joins use a broadcast whose size is checked by the caller
-(``tripcraft.plans.common.broadcast_if_small``), so the fact is never
-shuffled for a join.
+Spark broadcasts a dimension that its size statistics show to be small, and
+shuffles both sides of the join otherwise.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.functions import any_rule, day_of, first_matching_label, month_of, payment_label, round_half_away
+from tripcraft.functions import any_rule, day_of, first_matching_label, month_of, payment_label, round_half_away, zero_filled_total
 
 # Rules for implausible trips, in the order that names a trip's flag.
 SUSPICIOUS_RULES = [
@@ -101,11 +100,11 @@ def zone_popularity(fact: DataFrame, lookup: DataFrame) -> DataFrame:
     counts = zone_end_counts(fact)
     z = lookup.select(F.col("locationid").cast("long").alias("location_id"), "borough", "zone", "service_zone")
     j = z.join(counts, "location_id", "left")
-    p = F.coalesce(F.col("pickup_count"), F.lit(0)).cast("long")
-    d = F.coalesce(F.col("dropoff_count"), F.lit(0)).cast("long")
     return j.select(
         "location_id", "borough", "zone", "service_zone",
-        p.alias("pickup_count"), d.alias("dropoff_count"), (p + d).alias("total_trips"),
+        zero_filled_total("pickup_count").cast("long").alias("pickup_count"),
+        zero_filled_total("dropoff_count").cast("long").alias("dropoff_count"),
+        zero_filled_total("pickup_count", "dropoff_count").cast("long").alias("total_trips"),
     )
 
 

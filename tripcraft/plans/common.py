@@ -1,18 +1,12 @@
-"""Shared inputs of the runnable jobs: raw tables under a root folder, the
-lazily built fact, and size-checked broadcasting of small dimensions."""
+"""Shared inputs of the runnable jobs: raw tables under a root folder and the lazily built fact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcraft.operators.facts import fact_from_raw
 from tripcraft.sources.tables import read_table
 
-# Largest dimension (rows) that jobs will broadcast to every task.  Beyond it
-# a join falls back to the optimizer's shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -21,13 +15,3 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 def fact(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
     """The trip fact from both raw feeds under ``root``, as one lazy plan."""
     return fact_from_raw(raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw"), keep)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    The count runs on the (small) dimension alone.  A dimension above the
-    bound is returned unmarked, so the join is planned as a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.operators import history
-from tripcraft.plans.common import broadcast_if_small, fact, raw
+from tripcraft.plans.common import fact, raw
 from tripcraft.schemas import HISTORY_SCHEMA
 from tripcraft.session import fresh_dir
 from tripcraft.sources.sinks import sink_table
@@ -60,7 +60,7 @@ def zones_as_of(spark: SparkSession, root: str, at: str = "2020-01-01 00:00:00")
 
 
 def trips_with_zone_as_of(spark: SparkSession, root: str) -> DataFrame:
-    return history.trips_with_zone_as_of(fact(spark, root), broadcast_if_small(zone_history(spark, root)))
+    return history.trips_with_zone_as_of(fact(spark, root), zone_history(spark, root))
 
 
 def zone_history_current_flag(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,11 @@ def batch_fact(green: DataFrame, yellow: DataFrame, files: list[str], keep: list
     return facts.fact_from_raw(green.where(chosen), yellow.where(chosen), keep)
 
 
+def with_month(fact: DataFrame) -> DataFrame:
+    """Adds trip_month, by which stored facts are partitioned."""
+    return fact.withColumn("trip_month", month_of("pickup_datetime"))
+
+
 def _batches(spark: SparkSession, root: str, reload: int) -> tuple[DataFrame, DataFrame, list[list[str]]]:
     g, y = raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw")
     months = list(files_by_month(g, y).values())
@@ -59,12 +64,13 @@ def incremental_fact_by_month(spark: SparkSession, root: str, out: str | None =
 
 
 def incremental_trips_by_key(spark: SparkSession, root: str, out: str | None = None, reload: int = 1) -> DataFrame:
-    """Append each batch's fact rows whose natural trip key is not stored yet."""
+    """Append each batch's fact rows whose natural trip key is not stored yet, to a table partitioned by pickup month."""
     path = f"{out or fresh_dir(spark, 'incremental_trips_by_key')}/fact_trips"
     g, y, months = _batches(spark, root, reload)
+    stored = with_month(batch_fact(g, y, []))
     for files in months:
-        append_new_keys(batch_fact(g, y, files), path, TRIP_KEY)
-    return spark.read.parquet(path)
+        stored = append_new_keys(with_month(batch_fact(g, y, files)), path, TRIP_KEY, "trip_month")
+    return stored.drop("trip_month")
 
 
 #: Stored summaries of the fact: what their rows are keyed by, and how they are computed.
@@ -102,7 +108,7 @@ def load_and_summarise(green: DataFrame, yellow: DataFrame, files: list[str], ba
     """Load the given files into the fact under ``base`` and bring the named summaries up to date; returns these."""
     spark = green.sparkSession
     checkpoint_root(spark)
-    batch = batch_fact(green, yellow, files, keep=["source_file"]).withColumn("trip_month", month_of("pickup_datetime"))
+    batch = with_month(batch_fact(green, yellow, files, keep=["source_file"]))
     replace_file_rows(batch, files, f"{base}/fact_so_far", ("trip_month",))
     return [_update_summary(spark, files, base, label) for label in labels]
 

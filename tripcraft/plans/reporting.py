@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcraft.operators import dimensions, quality, reports, staging
-from tripcraft.plans.common import broadcast_if_small, fact, raw
+from tripcraft.plans.common import fact, raw
 from tripcraft.session import fresh_dir
 from tripcraft.sources.sinks import sink_table
 
 
 def _lookup(spark: SparkSession, root: str) -> DataFrame:
-    return broadcast_if_small(raw(spark, root, "zone_lookup"))
+    return raw(spark, root, "zone_lookup")
 
 
 def _zones(spark: SparkSession, root: str) -> DataFrame:
-    return broadcast_if_small(dimensions.dim_zones(raw(spark, root, "zone_lookup")))
+    return dimensions.dim_zones(raw(spark, root, "zone_lookup"))
 
 
 def dim_zones(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -64,8 +64,7 @@ def zone_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_borough_revenue(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
-    dates = broadcast_if_small(dim_date(spark, root))
-    return reports.month_borough_revenue(fact(spark, root), dates, _zones(spark, root), year)
+    return reports.month_borough_revenue(fact(spark, root), dim_date(spark, root), _zones(spark, root), year)
 
 
 def borough_revenue(spark: SparkSession, root: str) -> DataFrame:

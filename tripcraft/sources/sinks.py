@@ -87,18 +87,20 @@ def replace_file_rows(df: DataFrame, files: list[str], path: str, partition_by:
     spark.createDataFrame([(name, number) for name in files], "source_file string, load int").coalesce(1).write.mode("append").parquet(f"{path}/loads")
 
 
-def append_new_keys(batch: DataFrame, path: str, key: list[str]) -> None:
-    """Append rows of ``batch`` whose key is not stored at ``path`` yet.
+def append_new_keys(batch: DataFrame, path: str, key: list[str], part: str) -> DataFrame:
+    """Append rows of ``batch`` whose key is not stored at ``path`` yet; returns the whole table.
 
-    The stored keys are read as a distinct projection and removed with an
-    anti join; every batch row with a new key is appended, so repeated rows
-    of a new key arrive together.
+    The table is partitioned by the column ``part``, which follows from the key and is never null, and only the parts
+    that the batch touches are searched.  Repeated rows of a new key arrive together.
     """
-    spark = batch.sparkSession
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key).distinct().alias("stored")
-        batch = batch.alias("batch").join(stored, _null_safe_keys("batch", "stored", key), "left_anti")
-    batch.write.mode("append").parquet(path)
+    table = batch.sparkSession.read.schema(batch.schema)
+    new = batch
+    if path_exists(batch.sparkSession, path):
+        touched = [row[0] for row in batch.select(part).distinct().collect()]
+        stored = table.parquet(path).where(F.col(part).isin(touched)).select(*key).distinct().alias("stored")
+        new = batch.alias("batch").join(stored, _null_safe_keys("batch", "stored", key), "left_anti")
+    new.hint("rebalance", F.col(part)).write.mode("append").partitionBy(part).parquet(path)
+    return table.parquet(path)
 
 
 def _null_safe_keys(left: str, right: str, key: list[str]):

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("yellow_trips_raw", "green_trips_raw", "zone_lookup", "zone_extracts", "holiday_calendar")
-
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: a Parquet file or folder."""
@@ -15,8 +13,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table (a raw feed, a lookup or a stored model)."""
     return spark.read.parquet(table_path(root, name))
-
-
-def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Read a raw trip feed ('green' or 'yellow')."""
-    return read_table(spark, root, f"{feed}_trips_raw")

@@ -96,3 +96,12 @@ def test_recurring_builds_continue_the_history(spark, sf_small, tmp_path):
     assert len(report) == copies.select("run_ts").distinct().count()
     assert _bag(latest_version(spark, f"{tmp_path}/out/snap_zones")[1]) == _bag(history_jobs.snapshot_zones(spark, root))
     assert report[-1].zone_versions == sum(r.versions_opened for r in report) and report[0].fact_rows < report[-1].fact_rows
+
+
+def test_a_first_load_without_valid_rows_leaves_empty_tables(spark, sf_small, tmp_path):
+    g, y = (raw(spark, sf_small, name) for name in ("green_trips_raw", "yellow_trips_raw"))
+    bad = [df.withColumn("trip_distance", F.lit(-1.0)) for df in (g, y)]  # made up, so that no trip is valid
+    base = str(tmp_path / "tables")
+    assert incremental.load_one_month(*bad, "2019-02", base).count() == 0
+    report = incremental.load_one_month(g, y, "2019-02", base).collect()
+    assert report and all(r.trips_before is None and r.trips_after > 0 for r in report)

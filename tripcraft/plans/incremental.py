@@ -16,7 +16,7 @@ from tripcraft.functions import day_of, month_of
 from tripcraft.operators import facts, marts
 from tripcraft.plans.common import raw
 from tripcraft.session import checkpoint_root, fresh_dir
-from tripcraft.sources.sinks import append_new_keys, current_file_rows, latest_version, merge_by_key, replace_file_rows, store_version
+from tripcraft.sources.sinks import append_new_keys, current_file_rows, latest_version, merge_by_key, replace_file_rows, rows_of_all_loads, store_version
 
 TRIP_KEY = ["service_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
 
@@ -92,7 +92,7 @@ def _update_summary(spark: SparkSession, files: list[str], base: str, label: str
     keys_of, summarise = SUMMARIES[label]
     keys = keys_of()
     path = f"{base}/fact_so_far"
-    ever_loaded = spark.read.parquet(f"{path}/rows").where(F.col("source_file").isin(files))
+    ever_loaded = rows_of_all_loads(spark, path).where(F.col("source_file").isin(files))
     touched = ever_loaded.select("trip_month", *[column.alias(name) for name, column in keys.items()]).distinct().checkpoint()
     months = [row[0] for row in touched.select("trip_month").distinct().collect()]
     stored = current_file_rows(spark, path).where(F.col("trip_month").isin(months))

@@ -65,12 +65,17 @@ def store_version(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/version={number}")
 
 
+def rows_of_all_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of every load of the table at ``path``, also if no load has brought any yet."""
+    return spark.read.schema(spark.read.parquet(f"{path}/columns").schema).parquet(f"{path}/rows")
+
+
 def current_file_rows(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows of the table at ``path`` that came with the latest load of their source file, None before the first load."""
     if not path_exists(spark, f"{path}/loads"):
         return None
     loads = spark.read.parquet(f"{path}/loads").groupBy("source_file").agg(F.max("load").alias("load"))
-    return spark.read.parquet(f"{path}/rows").join(loads, ["source_file", "load"], "left_semi").drop("load")
+    return rows_of_all_loads(spark, path).join(loads, ["source_file", "load"], "left_semi").drop("load")
 
 
 def replace_file_rows(df: DataFrame, files: list[str], path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -83,6 +88,8 @@ def replace_file_rows(df: DataFrame, files: list[str], path: str, partition_by:
     number = spark.read.parquet(f"{path}/loads").agg(F.max("load")).first()[0] + 1 if path_exists(spark, f"{path}/loads") else 1
     columns = ["source_file", "load", *partition_by]
     rows = df.withColumn("load", F.lit(number))
+    if number == 1:
+        rows.where("false").write.mode("overwrite").parquet(f"{path}/columns")  # a partitioned table without rows has no schema
     rows.hint("rebalance", *[F.col(c) for c in columns]).write.mode("append").partitionBy(*columns).parquet(f"{path}/rows")
     spark.createDataFrame([(name, number) for name in files], "source_file string, load int").coalesce(1).write.mode("append").parquet(f"{path}/loads")
 

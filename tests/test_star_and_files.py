@@ -11,7 +11,7 @@ from tripcraft.plans import build, history_jobs, incremental
 from tripcraft.plans.common import fact, raw
 from tripcraft.plans.star import star_schema
 from tripcraft.sources import files
-from tripcraft.sources.sinks import current_file_rows, latest_version
+from tripcraft.sources.sinks import current_file_rows, latest_version, replace_file_rows
 
 
 def _bag(df):
@@ -105,3 +105,18 @@ def test_a_first_load_without_valid_rows_leaves_empty_tables(spark, sf_small, tm
     assert incremental.load_one_month(*bad, "2019-02", base).count() == 0
     report = incremental.load_one_month(g, y, "2019-02", base).collect()
     assert report and all(r.trips_before is None and r.trips_after > 0 for r in report)
+
+
+def test_rows_of_a_load_that_broke_off_do_not_count(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("a.csv", 1), ("a.csv", 2)], "source_file string, n int")
+    path = str(tmp_path / "table")
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    for _ in range(2):
+        with monkeypatch.context() as broken, pytest.raises(OSError):
+            broken.setattr(type(spark), "createDataFrame", fail)  # after the rows, before the list of loads
+            replace_file_rows(rows, ["a.csv"], path)
+        replace_file_rows(rows, ["a.csv"], path)
+        assert _bag(current_file_rows(spark, path).select("n")) == [("1",), ("2",)]

@@ -8,6 +8,8 @@ and writes it to a new version folder; readers then move to that folder.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +87,16 @@ def replace_file_rows(df: DataFrame, files: list[str], path: str, partition_by:
     so a load that breaks off changes nothing, and a file without any row left loses its old ones.
     """
     spark = df.sparkSession
-    number = spark.read.parquet(f"{path}/loads").agg(F.max("load")).first()[0] + 1 if path_exists(spark, f"{path}/loads") else 1
+    first = not path_exists(spark, f"{path}/loads")
+    number = time.time_ns()  # never that of a load which broke off, whose rows may still lie there
+    if not first:
+        number = max(number, spark.read.parquet(f"{path}/loads").agg(F.max("load")).first()[0] + 1)
     columns = ["source_file", "load", *partition_by]
-    rows = df.withColumn("load", F.lit(number))
-    if number == 1:
+    rows = df.withColumn("load", F.lit(number).cast("long"))
+    if first:
         rows.where("false").write.mode("overwrite").parquet(f"{path}/columns")  # a partitioned table without rows has no schema
     rows.hint("rebalance", *[F.col(c) for c in columns]).write.mode("append").partitionBy(*columns).parquet(f"{path}/rows")
-    spark.createDataFrame([(name, number) for name in files], "source_file string, load int").coalesce(1).write.mode("append").parquet(f"{path}/loads")
+    spark.createDataFrame([(name, number) for name in files], "source_file string, load long").coalesce(1).write.mode("append").parquet(f"{path}/loads")
 
 
 def append_new_keys(batch: DataFrame, path: str, key: list[str], part: str) -> DataFrame:

@@ -212,6 +212,16 @@ def test_an_insertion_leaves_most_of_a_fingerprint(spark):
     assert 0.9 < near[0] < 1 and near[1] < 0.1 and 0.9 < near[2] < 1
 
 
+def test_an_insertion_leaves_most_of_a_fingerprint_in_any_script(spark):
+    cyrillic, chinese = ({c: chr(first + 7 * i) for i, c in enumerate("abcdefgh")} for first in (0x430, 0x4E00))
+    texts = [sentence(400, 8).upper(), sentence(400, 8).translate(str.maketrans(cyrillic)),
+             "".join(random.Random(8).choices([chr(c) for c in range(0x4E00, 0x5600)], k=800)), sentence(400, 8).replace(" ", "").translate(str.maketrans(chinese))]
+    pairs = spark.createDataFrame([(t, t[50:53] + " " + t) for t in texts], "x string, y string")
+    trees = merkle.with_tree(merkle.with_tree(pairs, "x", "a"), "y", "b")
+    near = [r[0] for r in trees.select(merkle.likeness(merkle.fingerprint("a"), merkle.fingerprint("b"))).collect()]
+    assert all(0.9 < n < 1 for n in near), near
+
+
 @pytest.mark.parametrize("share, tilt", [(0.0, 0.5), (0.3, 0.0), (0.7, -0.5), (1.0, 0.5)])
 def test_due_moment_inverts_the_demand(spark, share, tilt):
     from pyspark.sql import functions as F

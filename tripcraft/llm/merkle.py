@@ -10,8 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A piece ends after a word on "e", or after 64 characters without one; about 30 characters on average in European languages.
-PIECE = r"(?s).{1,64}?(?:e |\z)|.{1,64}"
+#: Each number splits the 256 byte values into two halves.
+SPLITS = (157, 107, 53, 199, 83)
+
+
+def _alike(back: int, split: int) -> str:
+    half = "".join(f"\\x{b:02x}" for b in range(256) if b * split >> 5 & 1)
+    return f"(?<=(?:[{half}].{{11}}[{half}]|[^{half}].{{11}}[^{half}]).{{{back}}})"
+
+
+#: A piece of UTF-8 bytes ends where each of the last five bytes is in the same half, by its own split, as the byte twelve
+#: before it.  Twelve is a multiple of every character's length, so letters meet letters in any script.  A piece has 16 to
+#: 128 bytes, about 30 on average.
+PIECE = f"(?s).{{16,128}}?{''.join(_alike(i, s) for i, s in enumerate(SPLITS))}|.{{1,128}}"
 SECTION_PARAGRAPHS = 16
 #: Hexadecimal digits kept of the root and of each piece in a fingerprint.
 ROOT_DIGITS, PIECE_DIGITS = 32, 6
@@ -27,7 +38,8 @@ def with_tree(docs: DataFrame, text: str, name: str) -> DataFrame:
     ``pieces`` holds a list for each paragraph.  Line breaks separate paragraphs, so texts that differ only in them
     have different trees.
     """
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    one_character_a_byte = F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1")
+    paragraphs = F.split(one_character_a_byte, "\n", -1)
     pieces = F.transform(paragraphs, lambda p: F.transform(F.regexp_extract_all(p, F.lit(PIECE), 0), lambda x: F.sha2(x, 256)))
     sections = F.transform(
         F.sequence(F.lit(0), F.floor((F.size(f"{name}.paragraphs") - 1) / SECTION_PARAGRAPHS).cast("int")),

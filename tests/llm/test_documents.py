@@ -138,6 +138,16 @@ def test_leaks_are_found_whole_reordered_and_not_by_chance(spark, documents):
     assert decontaminate.find_leaks(documents(rows), items.where("false")).count() == 0
 
 
+def test_short_items_and_scripts_without_blanks_are_found(spark, documents):
+    chinese = "".join(random.Random(1).choices([chr(c) for c in range(0x4E00, 0x5600)], k=60))
+    thai = "".join(random.Random(2).choices([chr(c) for c in range(0xE01, 0xE2F)], k=40))
+    items = spark.createDataFrame([(1, chinese[20:40]), (2, thai[10:30]), (3, "Capital of Peru?"), (4, chinese[50:53]), (5, "..."), (6, "Lima")], "item_id long, text string")
+    rows = ODD + [(10, chinese[:30] + "\u3002" + chinese[30:45], "s"), (11, thai, "s"), (12, "the \u201ccapital of Peru\u201d is", "s"), (13, "capital of old Peru", "s"),
+                  (14, chinese[45:], "s"), (15, chinese[:30], "s"), (16, "Limassol", "s"), (17, "lima", "s")]
+    found = {(r.doc_id, r.item_id, r.coverage) for r in decontaminate.find_leaks(documents(rows), items).collect()}
+    assert found == {(10, 1, 1.0), (11, 2, 1.0), (12, 3, 1.0), (14, 4, 1.0), (17, 6, 1.0)}
+
+
 def test_tiles_equal_plain_greedy_tiling():
     for seed in range(60):
         r = random.Random(seed)

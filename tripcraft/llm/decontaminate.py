@@ -2,7 +2,8 @@
 
 A document and a benchmark item are compared only if they share enough runs of ``MIN_WORDS`` words (the seeds).  Then
 the longest common passages are marked one after another, none overlapping another, with Karp-Rabin window hashes.
-An item counts as leaked into a document if the marked passages cover enough of the item.
+An item counts as leaked into a document if the marked passages cover enough of the item.  Items shorter than a seed are
+looked up whole.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.llm.words import ALPHANUMERIC, word_blocks
+from tripcraft.llm.words import ALPHANUMERIC, with_blanks, word_blocks
 from tripcraft.sources.tables import read_table
 
 MIN_WORDS = 5
@@ -30,8 +31,11 @@ _LEAKS = "array<struct<item_id:long,item_words:int,coverage:double,tiles:int,lon
 
 
 def word_codes(text: str | None) -> Iterator[np.ndarray]:
-    """64-bit hashes of the lower-cased words of a text, block by block; zero stands for no word."""
-    for words in word_blocks(text, ALPHANUMERIC):
+    """64-bit hashes of the lower-cased words of a text, block by block; zero stands for no word.
+
+    In scripts without blanks between words, each character counts as a word.
+    """
+    for words in word_blocks(with_blanks(text), ALPHANUMERIC):
         yield np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) | np.uint64(1)
 
 
@@ -85,6 +89,11 @@ class SeedIndex:
     def __init__(self, items: list[tuple[int, str]], min_words: int = MIN_WORDS) -> None:
         self.min_words = min_words
         self.items = [(item_id, np.concatenate([np.zeros(0, np.uint64), *word_codes(text)])) for item_id, text in items]
+        self.short: dict[int, dict[int, list[int]]] = {}  # by length, then by hash of the whole item
+        for item_id, codes in self.items:
+            if 0 < len(codes) < min_words:
+                self.short.setdefault(len(codes), {}).setdefault(int(window_hashes(codes, len(codes))[0]), []).append(item_id)
+        self.short_hashes = {length: np.array(list(ids), np.uint64) for length, ids in self.short.items()}
         self.items = [(item_id, codes) for item_id, codes in self.items if len(codes) >= min_words]
         self.seeds = [window_hashes(codes, min_words) for _, codes in self.items]
         self.holders: dict[int, set[int]] = {}
@@ -97,10 +106,14 @@ class SeedIndex:
     def leaks(self, text: str | None, coverage: float) -> list[dict]:
         """Items of which the text holds at least the share ``coverage`` of words."""
         passages: dict[int, list[np.ndarray]] = {}
+        whole: set[tuple[int, int]] = set()  # length and hash of the short items found
         carried = np.zeros(0, np.uint64)
         for codes in word_codes(text):
             codes = np.concatenate([carried, codes])
             carried = codes[max(0, len(codes) - self.min_words + 1) :]
+            for length, hashes in self.short_hashes.items():
+                if len(codes) >= length:
+                    whole |= {(length, x) for x in np.intersect1d(window_hashes(codes, length), hashes).tolist()}
             if len(codes) < self.min_words:
                 continue
             seeds = window_hashes(codes, self.min_words)
@@ -112,7 +125,8 @@ class SeedIndex:
                 runs = np.split(np.array(starts), np.flatnonzero(np.diff(starts) > 1) + 1)
                 for run in runs:
                     passages.setdefault(n, []).extend([codes[run[0] : run[-1] + self.min_words], np.zeros(1, np.uint64)])
-        found = []
+        found = [{"item_id": item_id, "item_words": length, "coverage": 1.0, "tiles": 1, "longest_tile": length}
+                 for length, x in whole for item_id in self.short[length][x]]
         for n, parts in passages.items():
             item_id, item = self.items[n]
             shared = np.concatenate(parts)
@@ -152,8 +166,9 @@ def leaked_items(text: Column | str, items: list[tuple[int, str]], spark: SparkS
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, item_words, coverage, tiles, longest_tile.
 
-    Words are compared without case and punctuation.  Null texts hold nothing; items of fewer than ``min_words`` words
-    cannot be told from chance and are never found.  Repeated rows of documents are each reported, repeated items once.
+    Words are compared without case and punctuation.  Null texts hold nothing.  Items of fewer than ``min_words`` words
+    are found wherever all their words follow each other, so an item of one word is found in every text with that word.
+    Repeated rows of documents are each reported, repeated items once.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], f"doc_id long, leaks {_LEAKS}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 BLOCK_BYTES = 1 << 20
@@ -17,6 +18,21 @@ _SYMBOLS = bytes(b for b in range(0x80) if not chr(b).isalnum())
 #: Lower-cases A-Z and separates at every ASCII byte that is neither a letter nor a digit.
 ALPHANUMERIC = bytes.maketrans(_UPPER + _SYMBOLS, _UPPER.lower() + b" " * len(_SYMBOLS))
 
+#: Characters of scripts written without blanks between words: those of South East Asia, Tibetan, kana, Chinese and Yi.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3021-\u302f\u3031-\u303c\u3041-\u30fa\u30fc-\u312f"
+    "\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\ua4cf\ua980-\ua9ff\uaa60-\uaa7f\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]")
+_PUNCTUATION = re.compile(
+    "[\xa0\xa1\xab\xb7\xbb\xbf\u060c\u061b\u061f\u06d4\u0964\u0965\u2000-\u200b\u2010-\u205f\u3000-\u3004\u3008-\u3020\u3030\u303d-\u303f\u30fb"
+    "\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def with_blanks(text: str | None) -> str:
+    """The text with blanks for punctuation beyond ASCII and around each character of a script that sets none."""
+    if not text or text.isascii():
+        return text or ""
+    return _UNSPACED.sub(r" \g<0> ", _PUNCTUATION.sub(" ", text))
+
 
 def word_blocks(text: str | None, table: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """The words of ``text`` in order, in lists of about ``block_bytes`` bytes; no word is cut."""

@@ -148,6 +148,16 @@ def test_short_items_and_scripts_without_blanks_are_found(spark, documents):
     assert found == {(10, 1, 1.0), (11, 2, 1.0), (12, 3, 1.0), (14, 4, 1.0), (17, 6, 1.0)}
 
 
+def test_an_item_across_two_blocks_is_one_passage():
+    item = sentence(16, 1003)
+    index = decontaminate.SeedIndex([(3, item)])
+    for n in range(1, 16):
+        before = words.BLOCK_BYTES - len(" ".join(item.split()[:n]))
+        text = ("x " * before)[: before - 1] + " " + item + " end"
+        assert [len(b) for b in words.word_blocks(text, words.ALPHANUMERIC)][1:] == [17 - n]
+        assert [(x["item_id"], x["coverage"], x["tiles"]) for x in index.leaks(text, 0.8)] == [(3, 1.0, 1)]
+
+
 def test_tiles_equal_plain_greedy_tiling():
     for seed in range(60):
         r = random.Random(seed)

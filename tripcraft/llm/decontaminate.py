@@ -108,6 +108,7 @@ class SeedIndex:
         passages: dict[int, list[np.ndarray]] = {}
         whole: set[tuple[int, int]] = set()  # length and hash of the short items found
         carried = np.zeros(0, np.uint64)
+        unfinished: set[int] = set()  # items whose last passage reaches the end of the block before
         for codes in word_codes(text):
             codes = np.concatenate([carried, codes])
             carried = codes[max(0, len(codes) - self.min_words + 1) :]
@@ -123,8 +124,14 @@ class SeedIndex:
                     places.setdefault(n, []).append(place)
             for n, starts in places.items():
                 runs = np.split(np.array(starts), np.flatnonzero(np.diff(starts) > 1) + 1)
+                parts = passages.setdefault(n, [])
                 for run in runs:
-                    passages.setdefault(n, []).extend([codes[run[0] : run[-1] + self.min_words], np.zeros(1, np.uint64)])
+                    known = 0
+                    if run[0] == 0 and n in unfinished:
+                        parts.pop()  # the gap, since the passage goes on behind the carried words
+                        known = self.min_words - 1
+                    parts += [codes[run[0] + known : run[-1] + self.min_words], np.zeros(1, np.uint64)]
+            unfinished = {n for n, starts in places.items() if starts[-1] == len(seeds) - 1}
         found = [{"item_id": item_id, "item_words": length, "coverage": 1.0, "tiles": 1, "longest_tile": length}
                  for length, x in whole for item_id in self.short[length][x]]
         for n, parts in passages.items():

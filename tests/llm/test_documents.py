@@ -185,6 +185,19 @@ def test_license_phrases_and_notices(documents):
     assert licenses.scan_licenses(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+    ("License: CC BY-NC 4.0", "cc-by-nc"), ("Licensed under CC BY-NC-SA 4.0.", "cc-by-nc-sa"), ("licensed under CC BY-SA", "cc-by-sa"), ("CC BY 4.0", "cc-by"),
+    ("Creative Commons Attribution-ShareAlike 3.0", "cc-by-sa"), ("send a cc by mail", ""), ("CC0 1.0 Universal", "cc0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+     "copyright notice and this permission notice appear in all copies.", "isc"),
+])
+def test_common_licences_are_known_by_name_and_official_wording(text, labels):
+    found = licenses.LicenseScanner({}, 0).scan(f"some words {text} and more")
+    assert found["labels"] == labels and found["base_labels"] == ""
+
+
 def test_mixture_meets_its_targets(documents):
     rows = ODD[:6] + [(100 + i, sentence(5 + i % 40, i), "abcd"[i % 13 % 4]) for i in range(500)]
     found = mixing.mixture(documents(rows)).collect()

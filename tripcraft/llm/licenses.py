@@ -31,9 +31,30 @@ NOTICES = [
      "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "redistribution and use in source and binary forms",
      "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "cc by nc", "licensed under CC BY-NC"),
-    ("cc-by-sa", "cc by sa", "licensed under CC BY-SA"),
+    ("mpl", "subject to the terms of the mozilla public license",
+     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file"),
+    ("isc", "distribute this software for any purpose with or without fee is hereby granted",
+     "distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
 ]
+
+
+def _creative_commons_names() -> dict[str, str]:
+    names = {"cc0": "cc0", "creative commons zero": "cc0"}
+    for elements in ("", " nc", " sa", " nd", " nc sa", " nc nd"):
+        label = "cc-by" + elements.replace(" ", "-")
+        for nc, sa, nd in (("noncommercial", "sharealike", "noderivatives"), ("non commercial", "share alike", "no derivatives"), ("noncommercial", "sharealike", "noderivs")):
+            names["creative commons attribution" + elements.replace("nc", nc).replace("sa", sa).replace("nd", nd)] = label
+        # "cc by" alone may also speak of a letter's copy, so it needs a version or a word on licences beside it
+        short = [f"{before} cc by{elements}" for before in ("under", "license", "licence")]
+        short += [f"cc by{elements}"] if elements else [f"cc by {version}" for version in ("1 0", "2 0", "2 5", "3 0", "4 0")]
+        names |= dict.fromkeys(short, label)
+    return names
+
+
+#: Names that suffice as a notice.  Of several that start at the same word the longest counts: CC BY-NC-SA is not CC BY-NC.
+NAMES = _creative_commons_names() | {
+    "mozilla public license": "mpl", "mpl 2 0": "mpl", "isc license": "isc", "bsd license": "bsd", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd",
+}
 #: Rarest words of a template that are looked up.
 ANCHORS = 6
 #: Least share of a template's words that must stand in place.
@@ -47,6 +68,7 @@ class Template:
     words: list[bytes]
     key: list[bytes]
     is_phrase: bool
+    is_name: bool = False
     anchors: dict[bytes, list[int]] | None = None
 
 
@@ -56,7 +78,8 @@ def _words(text: str) -> list[bytes]:
 
 def templates() -> list[Template]:
     phrases = [Template(label, _words(p), _words(p), True) for p, label in PHRASES.items()]
-    return phrases + [Template(label, _words(text), _words(key), False) for label, key, text in NOTICES]
+    names = [Template(label, _words(n), _words(n), False, True) for n, label in NAMES.items()]
+    return phrases + names + [Template(label, _words(text), _words(key), False) for label, key, text in NOTICES]
 
 
 def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> tuple[dict[bytes, int], int]:
@@ -83,7 +106,7 @@ class LicenseScanner:
         rarity = lambda w: (-math.log((rows + 1) / (frequencies.get(w, 0) + 1)), w)
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for n, template in enumerate(self.templates):
-            rarest = sorted(set(template.words), key=rarity)[: 1 if template.is_phrase else ANCHORS]
+            rarest = sorted(set(template.words), key=rarity)[: 1 if template.is_phrase or template.is_name else ANCHORS]
             template.anchors = {w: [i for i, x in enumerate(template.words) if x == w] for w in rarest}
             for word, places in template.anchors.items():
                 self.postings[word] += [(n, place) for place in places]
@@ -92,6 +115,7 @@ class LicenseScanner:
     def scan(self, text: str | None) -> dict:
         """Places of the phrases, and the labels of phrases and notices that the text holds."""
         phrases: list[tuple[int, str]] = []
+        names: dict[int, tuple[int, str]] = {}  # by first word: length and label
         labels: dict[str, float] = {}
         before, carried = 0, []  # words before those at hand, and the last of the block before
         for block in word_blocks(text, ALPHANUMERIC):
@@ -103,9 +127,12 @@ class LicenseScanner:
                         votes[n, place - offset] += 1
             for (n, start), agreed in votes.items():
                 template = self.templates[n]
-                if template.is_phrase:
+                if template.is_phrase or template.is_name:
                     if start >= 0 and words[start : start + len(template.words)] == template.words:
-                        phrases.append((before + start, template.label))
+                        if template.is_phrase:
+                            phrases.append((before + start, template.label))
+                        else:
+                            names[before + start] = max(names.get(before + start, (0, "")), (len(template.words), template.label))
                 elif agreed * 2 >= len(template.anchors):
                     near = words[max(0, start) : max(0, start + len(template.words))]
                     share = sum(a == b for a, b in zip(words[max(0, start) :], template.words[max(0, -start) :])) / len(template.words)
@@ -116,7 +143,7 @@ class LicenseScanner:
             before += len(words) - len(carried)
         phrases = sorted(set(phrases))
         base = {label for _, label in phrases}
-        labels |= dict.fromkeys(base, 1.0)
+        labels |= dict.fromkeys(base.union(label for _, label in names.values()), 1.0)
         return {
             "n_words": before + len(carried), "n_base": len(phrases),
             "first_word": phrases[0][0] if phrases else None, "last_word": phrases[-1][0] if phrases else None,
@@ -128,8 +155,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     ``n_base`` counts all places of the known phrases; ``first_word`` and ``last_word`` are the word numbers (from 0) at
-    which the first and the last of them start, null if there is none.  ``labels`` adds the notices found.  ``score`` is
-    1 for a phrase, else the greatest share of a notice's words found in place, 0 for none.  Null texts count as empty.
+    which the first and the last of them start, null if there is none.  ``labels`` adds the names and notices found.  ``score``
+    is 1 for a phrase or name, else the greatest share of a notice's words found in place, 0 for none.  Null texts count as empty.
     Repeated rows and null ids are kept; an empty table gives an empty result.
     """
     frequencies, rows = document_frequencies(docs, {w for t in templates() for w in t.words})

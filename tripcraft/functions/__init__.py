@@ -6,6 +6,8 @@ from tripcraft.functions.columns import (
     VENDOR_NAMES,
     any_rule,
     day_of,
+    exact_mean,
+    exact_sum,
     first_matching_label,
     flag_equals,
     hour_of,
@@ -31,6 +33,8 @@ __all__ = [
     "VENDOR_NAMES",
     "any_rule",
     "day_of",
+    "exact_mean",
+    "exact_sum",
     "first_matching_label",
     "flag_equals",
     "hour_of",

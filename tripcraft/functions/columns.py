@@ -110,6 +110,26 @@ def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName, places: int
     return q if places is None else round_half_away(q, places)
 
 
+def exact_sum(c: ColumnOrName) -> Column:
+    """Sum that does not depend on the order of the rows; NULL if all values are.
+
+    Whole parts and billionths are added up as integers, so every split of the rows into tasks gives the same bits.
+    Values beyond 10**15, infinities and NaN are added as they are.
+    """
+    value = col(c).cast("double")
+    usual = F.abs(value) < 1e15  # false for NaN
+    whole = F.floor(value)
+    billionths = F.round((value - whole) * 1e9).cast("long")
+    total = F.sum(F.when(usual, whole)) + F.sum(F.when(usual, billionths)) / F.lit(1e9)
+    others = F.sum(F.when(~usual, value))
+    return F.when(others.isNull(), total).otherwise(others + F.coalesce(total, F.lit(0.0)))
+
+
+def exact_mean(c: ColumnOrName) -> Column:
+    """Mean of the non-null values that does not depend on the order of the rows."""
+    return exact_sum(c) / F.nullif(F.count(col(c)), F.lit(0))
+
+
 def revenue_per_mile(amount: ColumnOrName, miles: ColumnOrName) -> Column:
     """Unrounded amount per mile; NULL unless the distance is above 0."""
     return safe_divide(amount, miles, places=None)

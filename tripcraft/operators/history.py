@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcraft.operators.asof import SMALL_HISTORY, join_as_of
 from tripcraft.schemas import HISTORY_COLUMNS
 
 ATTRS = ["borough", "zone", "service_zone"]
@@ -141,30 +142,11 @@ def zones_as_of(history: DataFrame, at: str) -> DataFrame:
     return history.where(valid_at(F.lit(at).cast("timestamp_ntz")))
 
 
-def trips_with_zone_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
-    """Each trip with the pickup zone version valid at its own pickup time.
-
-    An equi-join on the zone id with the validity range as an extra join
-    condition; versions never overlap, so each trip matches at most once and
-    the left join keeps every trip.
-    """
-    h = history.select(
-        F.col("location_id").alias("h_id"),
-        F.col("borough").alias("pickup_borough"),
-        F.col("service_zone").alias("pickup_service_zone"),
-        F.col("valid_from").alias("version_valid_from"),
-        F.col("valid_to").alias("h_to"),
-    )
-    t = F.col("pickup_datetime")
-    cond = (
-        (F.col("pickup_location_id") == F.col("h_id"))
-        & (F.col("version_valid_from") <= t)
-        & (F.col("h_to").isNull() | (t < F.col("h_to")))
-    )
-    return fact.join(h, cond, "left").select(
-        "service_type", "pickup_datetime", "pickup_location_id", "total_amount",
-        "pickup_borough", "pickup_service_zone", "version_valid_from",
-    )
+def trips_with_zone_as_of(fact: DataFrame, history: DataFrame, small_history: int = SMALL_HISTORY) -> DataFrame:
+    """Each trip with the pickup zone version valid at its own pickup time; every trip is kept."""
+    taken = {"borough": "pickup_borough", "service_zone": "pickup_service_zone", "valid_from": "version_valid_from"}
+    trips = fact.select("service_type", "pickup_datetime", "pickup_location_id", "total_amount")
+    return join_as_of(trips, history, "pickup_location_id", "pickup_datetime", taken, small_history)
 
 
 def scd2_current_flag(history: DataFrame) -> DataFrame:

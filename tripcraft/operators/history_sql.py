@@ -98,3 +98,25 @@ SELECT l.location_id, l.borough, l.zone, l.service_zone, g.prev_borough AS previ
 FROM c l LEFT JOIN chg g ON g.location_id = l.location_id AND g.rn = 1
 WHERE l.rn_last = 1
 """
+
+_AS_OF_JOIN = """
+LEFT JOIN ({history}) {name} ON f.pickup_location_id = {name}.location_id AND {name}.valid_from <= f.pickup_datetime
+ AND ({name}.valid_to IS NULL OR f.pickup_datetime < {name}.valid_to)
+"""
+_FIRST_COPIES = "(SELECT * FROM (SELECT *, dense_rank() OVER (ORDER BY run_ts) AS run FROM zone_extracts) WHERE run % 2 = 1)"
+
+# Every second zone copy comes late; boroughs before and after that, for months and boroughs with a trip that moves.
+RESTATED_BOROUGH_REVENUE_SQL = f"""
+WITH placed AS (
+  SELECT CAST(date_trunc('month', f.pickup_datetime) AS DATE) AS month, f.total_amount, b.borough AS was, a.borough AS is_now
+  FROM ({FACT_TRIPS_SQL}) f
+  {_AS_OF_JOIN.format(history=ZONE_HISTORY_SQL.replace("FROM zone_extracts", f"FROM {_FIRST_COPIES}"), name="b")}
+  {_AS_OF_JOIN.format(history=ZONE_HISTORY_SQL, name="a")}),
+sides AS (
+  SELECT month, was AS pickup_borough, was IS DISTINCT FROM is_now AS moved, 1 AS b, 0 AS a, total_amount AS rb, 0 AS ra FROM placed
+  UNION ALL
+  SELECT month, is_now, was IS DISTINCT FROM is_now, 0, 1, 0, total_amount FROM placed)
+SELECT month, pickup_borough, CAST(sum(b) AS BIGINT) AS trips_before, CAST(sum(a) AS BIGINT) AS trips_after,
+       sum(rb) AS revenue_before, sum(ra) AS revenue_after
+FROM sides GROUP BY month, pickup_borough HAVING bool_or(moved)
+"""

@@ -6,21 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.operators import dimensions, facts, history, marts, quality, staging
+from tripcraft.operators import dimensions, facts, marts, quality, staging
 from tripcraft.plans.common import raw
-from tripcraft.plans.history_jobs import run_times
+from tripcraft.plans.history_jobs import run_times, stored_history, take_copy
 from tripcraft.plans.incremental import files_by_month
-from tripcraft.schemas import HISTORY_SCHEMA
 from tripcraft.session import fresh_dir
-from tripcraft.sources.sinks import latest_version, sink_table, store_version
+from tripcraft.sources.sinks import sink_table
 
 
 def build_tables(green: DataFrame, yellow: DataFrame, lookup: DataFrame, base: str, run_ts: str, history_path: str) -> dict[str, DataFrame]:
     """Build and store all models under ``base``; the stored tables by name.
 
     Each layer is read back from storage before the next is built, so a lost
-    executor only recomputes from the last stored layer.  The zone history comes last: it
-    starts from the latest version at ``history_path`` and adds one, so a build that fails leaves it as it was.
+    executor only recomputes from the last stored layer.  The history at ``history_path`` takes in the zones last, so a
+    build that fails leaves it as it was; building again for the same ``run_ts`` doesn't change it.
     """
     spark = green.sparkSession
     g = sink_table(staging.stage_green(green), f"{base}/stg_green_tripdata")
@@ -31,21 +30,13 @@ def build_tables(green: DataFrame, yellow: DataFrame, lookup: DataFrame, base: s
     daily = sink_table(marts.daily_trips(fact), f"{base}/fact_trips_daily")
     monthly = sink_table(marts.monthly_zone_revenue(fact), f"{base}/fct_monthly_zone_revenue")
     zones = sink_table(dimensions.dim_zones(lookup), f"{base}/dim_zones")
-    source = zones.select("location_id", "borough", "zone", "service_zone")
-    history.validate_keys(source)
     return {
         "stg_green_tripdata": g, "stg_yellow_tripdata": y, "int_trips_unioned": union, "fact_trips": fact,
         "fact_trips_daily": daily, "fct_monthly_zone_revenue": monthly, "dim_zones": zones,
-        "snap_zones": store_version(history.scd2_apply(stored_history(spark, history_path), source, run_ts), history_path),
+        "snap_zones": take_copy(spark, history_path, zones, run_ts),
     }
 
 
-def stored_history(spark: SparkSession, path: str) -> DataFrame:
-    """The latest zone history at ``path``, empty before the first build."""
-    latest = latest_version(spark, path)[1]
-    return spark.createDataFrame([], HISTORY_SCHEMA) if latest is None else latest
-
-
 def full_build(spark: SparkSession, root: str, out: str | None = None,
                run_ts: str = "2021-01-01 00:00:00", history_path: str | None = None) -> DataFrame:
     """Build and store all models under ``out`` and report rows per table.

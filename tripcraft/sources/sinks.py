@@ -50,21 +50,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    """Number and rows of the newest version of the table at ``path``; 0 and None if there is none."""
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions of the table at ``path`` that were written to the end, in order."""
     if not path_exists(spark, path):
-        return 0, None
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return (newest, versions.where(F.col("version") == newest).drop("version")) if newest else (0, None)
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return sorted(int(name[8:]) for name in names if name.startswith("version=") and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest complete version of the table at ``path``; 0 and None if there is none."""
+    versions = complete_versions(spark, path)
+    return (versions[-1], spark.read.parquet(f"{path}/version={versions[-1]}")) if versions else (0, None)
 
 
 def store_version(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as the next version of the table at ``path``; earlier versions stay readable, also if this fails."""
-    spark = df.sparkSession
-    number = latest_version(spark, path)[0] + 1
+    number = latest_version(df.sparkSession, path)[0] + 1
     df.write.mode("overwrite").parquet(f"{path}/version={number}")
-    return spark.read.parquet(f"{path}/version={number}")
+    return df.sparkSession.read.parquet(f"{path}/version={number}")
 
 
 def rows_of_all_loads(spark: SparkSession, path: str) -> DataFrame:

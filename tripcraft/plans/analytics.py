@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcraft.operators import forecast, graph, occupancy, sketches
-from tripcraft.plans.common import fact
+from tripcraft.operators import cleaning, demand_break, forecast, graph, occupancy, sketches, travel_times
+from tripcraft.plans.common import fact, raw
 
 
 def approx_fare_quantiles_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +54,16 @@ def zone_demand_forecast(spark: SparkSession, root: str, month: str = "2020-12")
 
 def trips_underway_hourly(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.trips_underway_hourly(fact(spark, root))
+
+
+def cleaning_rule_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What changes in the monthly zone figures if yellow trips have to meet the limits of green ones."""
+    return cleaning.cleaning_rule_preview(raw(spark, root, "green_trips_raw"), raw(spark, root, "yellow_trips_raw"))
+
+
+def zone_demand_break(spark: SparkSession, root: str) -> DataFrame:
+    return demand_break.zone_demand_break(fact(spark, root))
+
+
+def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    return travel_times.zone_travel_times(fact(spark, root))

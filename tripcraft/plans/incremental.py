@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcraft.functions import day_of, month_of
 from tripcraft.operators import facts, marts
+from tripcraft.operators.layout import in_slices
 from tripcraft.plans.common import raw
 from tripcraft.session import checkpoint_root, fresh_dir
 from tripcraft.sources.sinks import append_new_keys, current_file_rows, latest_version, merge_by_key, replace_file_rows, rows_of_all_loads, store_version
@@ -22,12 +23,17 @@ TRIP_KEY = ["service_type", "vendor_id", "pickup_datetime", "dropoff_datetime",
 
 
 def files_by_month(green: DataFrame, yellow: DataFrame) -> dict[str, list[str]]:
-    """Names of the monthly files of both feeds under their month ('YYYY-MM'), oldest first."""
+    """Names of the monthly files of both feeds under their month ('YYYY-MM'), oldest first.
+
+    Fails on a name without a month, whose rows no batch would take.
+    """
     names = green.select("source_file").union(yellow.select("source_file")).where("source_file is not null").distinct().collect()
     months: dict[str, list[str]] = {}
     for name in sorted(row[0] for row in names):
-        if found := re.search(r"\d{4}-\d{2}", name):
-            months.setdefault(found[0], []).append(name)
+        found = re.search(r"\d{4}-\d{2}", name)
+        if found is None:
+            raise ValueError(f"no month in the file name {name!r}")
+        months.setdefault(found[0], []).append(name)
     return dict(sorted(months.items()))
 
 
@@ -63,6 +69,35 @@ def incremental_fact_by_month(spark: SparkSession, root: str, out: str | None =
     return current_file_rows(spark, path).select(*columns)
 
 
+def settle_files(spark: SparkSession, path: str, target: str, files: int = 64) -> DataFrame:
+    """Rewrite the fact loaded at ``path`` into ``files`` data files under ``target``; returns what each file covers.
+
+    The files are cut by pickup time and zone, so that a search by either can skip most of them, and hold only rows of
+    loads that count.  ``path`` stays as it is, so nothing is lost if this fails; ``target`` takes further loads, which
+    still replace the rows of their own source files only.  A table with fewer rows than ``files`` has fewer files.
+    """
+    counted = spark.read.parquet(f"{path}/loads").groupBy("source_file").agg(F.max("load").alias("load"))
+    loaded = rows_of_all_loads(spark, path)
+    current = loaded.join(counted, ["source_file", "load"], "left_semi").select(*loaded.columns)
+    sliced = in_slices(current, "pickup_datetime", "pickup_location_id", files)
+    sliced.repartition(files, "slice").sortWithinPartitions("slice", "pickup_datetime").write.partitionBy("slice").parquet(f"{target}/settled")
+    loaded.where("false").write.parquet(f"{target}/columns")
+    counted.coalesce(1).write.parquet(f"{target}/loads")  # last: only now does the table exist
+    return (
+        spark.read.parquet(f"{target}/settled").groupBy(F.substring_index("_metadata.file_path", "/settled/", -1).alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("pickup_datetime").alias("first_pickup"), F.max("pickup_datetime").alias("last_pickup"),
+             F.min("pickup_location_id").alias("lowest_zone"), F.max("pickup_location_id").alias("highest_zone"))
+        .withColumn("file_name", F.concat(F.lit("settled/"), "file_name"))
+    )
+
+
+def fact_table_upkeep(spark: SparkSession, root: str, out: str | None = None, files: int = 64) -> DataFrame:
+    """Load the fact month by month, some months again, and settle it into few files."""
+    base = out or fresh_dir(spark, "fact_table_upkeep")
+    incremental_fact_by_month(spark, root, f"{base}/loaded")
+    return settle_files(spark, f"{base}/loaded/fact_trips", f"{base}/fact_trips", files)
+
+
 def incremental_trips_by_key(spark: SparkSession, root: str, out: str | None = None, reload: int = 1) -> DataFrame:
     """Append each batch's fact rows whose natural trip key is not stored yet, to a table partitioned by pickup month."""
     path = f"{out or fresh_dir(spark, 'incremental_trips_by_key')}/fact_trips"

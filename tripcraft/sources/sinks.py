@@ -75,7 +75,9 @@ def store_version(df: DataFrame, path: str) -> DataFrame:
 
 def rows_of_all_loads(spark: SparkSession, path: str) -> DataFrame:
     """Rows of every load of the table at ``path``, also if no load has brought any yet."""
-    return spark.read.schema(spark.read.parquet(f"{path}/columns").schema).parquet(f"{path}/rows")
+    schema = spark.read.parquet(f"{path}/columns").schema
+    parts = [spark.read.schema(schema).parquet(f"{path}/{part}").select(*schema.names) for part in ("settled", "rows") if path_exists(spark, f"{path}/{part}")]
+    return parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
 
 
 def current_file_rows(spark: SparkSession, path: str) -> DataFrame | None:

@@ -7,6 +7,7 @@ from tripcraft.functions.columns import (
     any_rule,
     day_of,
     exact_mean,
+    exact_parts,
     exact_sum,
     first_matching_label,
     flag_equals,
@@ -20,6 +21,7 @@ from tripcraft.functions.columns import (
     round_half_away,
     safe_divide,
     speed_mph,
+    sum_of_parts,
     surrogate_key,
     vendor_name,
     weekday_of,
@@ -34,6 +36,7 @@ __all__ = [
     "any_rule",
     "day_of",
     "exact_mean",
+    "exact_parts",
     "exact_sum",
     "first_matching_label",
     "flag_equals",
@@ -47,6 +50,7 @@ __all__ = [
     "round_half_away",
     "safe_divide",
     "speed_mph",
+    "sum_of_parts",
     "surrogate_key",
     "vendor_name",
     "weekday_of",

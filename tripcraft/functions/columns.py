@@ -10,6 +10,7 @@ interval arithmetic, not from epoch conversions.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -110,8 +111,8 @@ def safe_divide(numerator: ColumnOrName, denominator: ColumnOrName, places: int
     return q if places is None else round_half_away(q, places)
 
 
-def exact_sum(c: ColumnOrName) -> Column:
-    """Sum that does not depend on the order of the rows; NULL if all values are.
+def exact_parts(c: ColumnOrName) -> dict[str, Column]:
+    """Sums over the rows that :func:`sum_of_parts` makes a total of, also after adding them up over groups.
 
     Whole parts and billionths are added up as integers, so every split of the rows into tasks gives the same bits.
     Values beyond 10**15, infinities and NaN are added as they are.
@@ -119,10 +120,24 @@ def exact_sum(c: ColumnOrName) -> Column:
     value = col(c).cast("double")
     usual = F.abs(value) < 1e15  # false for NaN
     whole = F.floor(value)
-    billionths = F.round((value - whole) * 1e9).cast("long")
-    total = F.sum(F.when(usual, whole)) + F.sum(F.when(usual, billionths)) / F.lit(1e9)
-    others = F.sum(F.when(~usual, value))
-    return F.when(others.isNull(), total).otherwise(others + F.coalesce(total, F.lit(0.0)))
+    return {
+        "whole": F.sum(F.when(usual, whole)),
+        "billionths": F.sum(F.when(usual, F.round((value - whole) * 1e9).cast("long"))),
+        "others": F.sum(F.when(~usual, value)),
+        "values": F.count(value),
+    }
+
+
+def sum_of_parts(parts: Mapping[str, Column]) -> Column:
+    """The total that the parts stand for; NULL if there were no values."""
+    billionth = F.lit(Decimal("0.000000001"))
+    total = (parts["whole"].cast("decimal(28,9)") + parts["billionths"].cast("decimal(19,0)") * billionth).cast("double")
+    return F.when(parts["others"].isNull(), total).otherwise(parts["others"] + F.coalesce(total, F.lit(0.0)))
+
+
+def exact_sum(c: ColumnOrName) -> Column:
+    """Sum that does not depend on the order of the rows; NULL if all values are."""
+    return sum_of_parts(exact_parts(c))
 
 
 def exact_mean(c: ColumnOrName) -> Column:

@@ -120,3 +120,8 @@ SELECT month, pickup_borough, CAST(sum(b) AS BIGINT) AS trips_before, CAST(sum(a
        sum(rb) AS revenue_before, sum(ra) AS revenue_after
 FROM sides GROUP BY month, pickup_borough HAVING bool_or(moved)
 """
+
+BOROUGH_REVENUE_BY_DAY_SQL = f"""
+SELECT CAST(pickup_datetime AS DATE) AS trip_date, pickup_borough, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+FROM ({TRIPS_WITH_ZONE_AS_OF_SQL}) GROUP BY 1, 2
+"""

@@ -16,6 +16,11 @@ def round2(expr: str) -> str:
     return f"(round(({expr}) * 100e0) / 100e0)"
 
 
+def exact_sum(column: str) -> str:
+    """Sum of decimals, so that no order of the rows can move a mean across a rounding limit."""
+    return f"CAST(sum(CAST({column} AS DECIMAL(28, 9))) AS DOUBLE)"
+
+
 DAILY_TRIPS_SQL = with_fact(f"""
 SELECT
     CAST(pickup_datetime AS DATE) AS trip_date,
@@ -23,11 +28,11 @@ SELECT
     {payment_label_sql('payment_type')} AS payment_method,
     CAST(count(*) AS BIGINT) AS trip_count,
     CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
-    {round2('avg(trip_distance)')} AS avg_trip_distance,
+    {round2(exact_sum('trip_distance') + ' / count(trip_distance)')} AS avg_trip_distance,
     {round2('avg(trip_duration_minutes)')} AS avg_trip_duration,
-    sum(total_amount) AS total_revenue,
-    {round2('avg(total_amount)')} AS avg_fare,
-    {round2('CASE WHEN sum(trip_distance) > 0 THEN sum(total_amount) / sum(trip_distance) END')}
+    {exact_sum('total_amount')} AS total_revenue,
+    {round2(exact_sum('total_amount') + ' / count(total_amount)')} AS avg_fare,
+    {round2(f"CASE WHEN {exact_sum('trip_distance')} > 0 THEN {exact_sum('total_amount')} / {exact_sum('trip_distance')} END")}
         AS avg_revenue_per_mile
 FROM fact
 GROUP BY 1, 2, 3

@@ -27,8 +27,8 @@ def build_tables(green: DataFrame, yellow: DataFrame, lookup: DataFrame, base: s
     quality.assert_tests_pass(quality.staging_tests(g, y))
     union = sink_table(staging.trips_unioned(g, y), f"{base}/int_trips_unioned")
     fact = sink_table(facts.fact_trips(union), f"{base}/fact_trips")
-    daily = sink_table(marts.daily_trips(fact), f"{base}/fact_trips_daily")
-    monthly = sink_table(marts.monthly_zone_revenue(fact), f"{base}/fct_monthly_zone_revenue")
+    daily, monthly = marts.daily_and_monthly(fact)
+    daily, monthly = sink_table(daily, f"{base}/fact_trips_daily"), sink_table(monthly, f"{base}/fct_monthly_zone_revenue")
     zones = sink_table(dimensions.dim_zones(lookup), f"{base}/dim_zones")
     return {
         "stg_green_tripdata": g, "stg_yellow_tripdata": y, "int_trips_unioned": union, "fact_trips": fact,

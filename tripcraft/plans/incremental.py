@@ -17,7 +17,8 @@ from tripcraft.operators import facts, marts
 from tripcraft.operators.layout import in_slices
 from tripcraft.plans.common import raw
 from tripcraft.session import checkpoint_root, fresh_dir
-from tripcraft.sources.sinks import append_new_keys, current_file_rows, latest_version, merge_by_key, replace_file_rows, rows_of_all_loads, store_version
+from tripcraft.sources.key_filters import append_new_keys
+from tripcraft.sources.sinks import current_file_rows, latest_version, merge_by_key, replace_file_rows, rows_of_all_loads, store_version
 
 TRIP_KEY = ["service_type", "vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
 

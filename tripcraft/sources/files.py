@@ -45,8 +45,10 @@ def load_feed_files(spark: SparkSession, path: str, schema: T.StructType, target
     df = read_feed_csv(spark, path, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
     if keep_file_name:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    stored = sink_day_partitioned(df, target, ts_col)
-    return stored, int(obs.get["rows"])
+    stored, rows = sink_day_partitioned(df, target, ts_col), int(obs.get["rows"])
+    if stored.count() != rows:
+        raise RuntimeError(f"{rows} rows were read, but {target} does not hold as many")
+    return stored, rows
 
 
 def delivered_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -63,27 +65,37 @@ def typed(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def read_uneven_files(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Rows of CSV files whose headers differ in order, case and columns: the readable ones, typed, and the others as text.
+def read_as_text(spark: SparkSession, path: str) -> list[tuple[tuple[str, ...], DataFrame]]:
+    """The CSV files at ``path`` by header: its names in lower case, and the rows of all files that have it, as text.
 
-    Columns are matched by name; one that a file lacks is null.  A row is unreadable if a value does not fit its column's
-    type or its number of values does not fit the header.  Both results carry source_file.  Files with the same header
-    are read together.
+    The rows also have ``unparsed`` (the line, if its number of values does not fit the header) and source_file.
     """
     by_header: dict[tuple[str, ...], list[str]] = {}
     for row in spark.read.format("binaryFile").load(path).select("path").collect():
         header = spark.read.option("header", True).csv(row["path"]).columns
         by_header.setdefault(tuple(name.lower() for name in header), []).append(row["path"])
-    texts = None
+    if not by_header:
+        raise FileNotFoundError(f"no files at {path}")
+    groups = []
     for header, paths in by_header.items():
         as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*header, "unparsed")])
         lines = spark.read.schema(as_text).option("header", True).option("columnNameOfCorruptRecord", "unparsed").csv(paths)
+        groups.append((header, lines.select("*", F.col("_metadata.file_name").alias("source_file"))))
+    return groups
+
+
+def read_uneven_files(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows of CSV files whose headers differ in order, case and columns: the readable ones, typed, and the others as text.
+
+    Columns are matched by name; one that a file lacks is null.  A row is unreadable if a value does not fit its column's
+    type or its number of values does not fit the header.  Both results carry source_file.  Files with the same header
+    are read together.
+    """
+    texts = None
+    for header, lines in read_as_text(spark, path):
         named = lines.select(
-            *[F.col(f.name) if f.name in header else F.lit(None).cast("string").alias(f.name) for f in schema.fields],
-            "unparsed", F.col("_metadata.file_name").alias("source_file"))
+            *[F.col(f.name) if f.name in header else F.lit(None).cast("string").alias(f.name) for f in schema.fields], "unparsed", "source_file")
         texts = named if texts is None else texts.union(named)
-    if texts is None:
-        raise FileNotFoundError(f"no files at {path}")
     fits = F.col("unparsed").isNull()
     for f in schema.fields:
         fits = fits & (F.col(f.name).isNull() | typed(F.col(f.name), f.dataType).isNotNull())

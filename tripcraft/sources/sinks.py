@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -107,23 +107,8 @@ def replace_file_rows(df: DataFrame, files: list[str], path: str, partition_by:
     spark.createDataFrame([(name, number) for name in files], "source_file string, load long").coalesce(1).write.mode("append").parquet(f"{path}/loads")
 
 
-def append_new_keys(batch: DataFrame, path: str, key: list[str], part: str) -> DataFrame:
-    """Append rows of ``batch`` whose key is not stored at ``path`` yet; returns the whole table.
-
-    The table is partitioned by the column ``part``, which follows from the key and is never null, and only the parts
-    that the batch touches are searched.  Repeated rows of a new key arrive together.
-    """
-    table = batch.sparkSession.read.schema(batch.schema)
-    new = batch
-    if path_exists(batch.sparkSession, path):
-        touched = [row[0] for row in batch.select(part).distinct().collect()]
-        stored = table.parquet(path).where(F.col(part).isin(touched)).select(*key).distinct().alias("stored")
-        new = batch.alias("batch").join(stored, _null_safe_keys("batch", "stored", key), "left_anti")
-    new.hint("rebalance", F.col(part)).write.mode("append").partitionBy(part).parquet(path)
-    return table.parquet(path)
-
-
-def _null_safe_keys(left: str, right: str, key: list[str]):
+def null_safe_keys(left: str, right: str, key: list[str]) -> Column:
+    """Condition that all key columns of two aliased tables are equal, null to null."""
     cond = None
     for k in key:
         c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
@@ -138,5 +123,5 @@ def merge_by_key(current: DataFrame | None, changed: DataFrame, touched: DataFra
     """
     if current is None:
         return changed
-    kept = current.alias("cur").join(touched.select(*key).alias("chg"), _null_safe_keys("cur", "chg", key), "left_anti")
+    kept = current.alias("cur").join(touched.select(*key).alias("chg"), null_safe_keys("cur", "chg", key), "left_anti")
     return kept.unionByName(changed)

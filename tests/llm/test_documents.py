@@ -138,6 +138,16 @@ def test_leaks_are_found_whole_reordered_and_not_by_chance(spark, documents):
     assert decontaminate.find_leaks(documents(rows), items.where("false")).count() == 0
 
 
+def test_short_items_are_reported_but_remove_nothing_unless_asked(spark, documents):
+    items = spark.createDataFrame([(1, "the"), (2, sentence(20, 3)), (2, sentence(20, 3)), (3, None)], "item_id long, text string")
+    docs = documents(ODD + [(10, "the cat", "s"), (11, f"so {sentence(20, 3)} end", "s"), (None, "the end", "s")])
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()} >= {(10, 1), (11, 2), (None, 1)}
+    kept = decontaminate.without_leaks(docs, items)
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 1 and kept.where("doc_id = 11").count() == 0
+    assert decontaminate.without_leaks(docs, items, least_item_words=1).where("doc_id = 10 or doc_id is null and text = 'the end'").count() == 0
+    assert decontaminate.without_leaks(docs, items.where("false")).count() == docs.count()
+
+
 def test_short_items_and_scripts_without_blanks_are_found(spark, documents):
     chinese = "".join(random.Random(1).choices([chr(c) for c in range(0x4E00, 0x5600)], k=60))
     thai = "".join(random.Random(2).choices([chr(c) for c in range(0xE01, 0xE2F)], k=40))
@@ -192,6 +202,8 @@ def test_license_phrases_and_notices(documents):
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
     ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
      "copyright notice and this permission notice appear in all copies.", "isc"),
+    ("// SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: Apache-2.0", "apache"), ("SPDX-License-Identifier: LGPL-2.1-only", "lgpl"),
+    ("This package is MIT licensed.", "mit"), ("Eclipse Public License 2.0", "epl"), ("This is free and unencumbered software released into the public domain.", "unlicense"),
 ])
 def test_common_licences_are_known_by_name_and_official_wording(text, labels):
     found = licenses.LicenseScanner({}, 0).scan(f"some words {text} and more")

@@ -4,6 +4,8 @@ import hashlib
 import itertools
 import os
 
+import pytest
+
 from tripcraft.llm import chat, url_filter, warc
 
 
@@ -47,9 +49,23 @@ def test_archives_survive_records_inside_payloads(spark, tmp_path, monkeypatch):
     assert found == expected
     payloads = {bytes(r.payload) for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()}
     assert all((html or "").encode() in payloads for _, _, html in pages)
+    written = "".join(open(tmp_path / "archives" / f, newline="").read() for f in os.listdir(tmp_path / "archives") if f.endswith(".txt"))
+    assert f"WARC-Target-URI: {'u' * 70_000}\r\n" in written
     assert any(f.endswith(".txt") for f in os.listdir(tmp_path / "archives"))
 
 
+def test_archives_of_other_versions_and_broken_ones(spark, tmp_path):
+    record = lambda version, header, body: f"WARC/{version}\r\n{header}WARC-Type: resource\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n"
+    texts = [record("1.1", "", "one"), record("1.0", "", "two"), record("1.1", f"WARC-Target-URI: http://{'u' * 3_000_000}\r\n", "three"), record("1.1", "", "four")]
+    (tmp_path / "whole").mkdir()
+    (tmp_path / "whole/a.warc").write_text("".join(texts), newline="")
+    assert sorted(bytes(r.payload) for r in warc.read_archives(spark, str(tmp_path / "whole")).collect()) == [b"four", b"one", b"three", b"two"]
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken/b.warc").write_text(texts[0] + "deliberately corrupted" + texts[1], newline="")
+    with pytest.raises(ValueError, match="b.warc has no readable record at byte"):
+        warc.read_archives(spark, str(tmp_path / "broken"))
+
+
 def test_urls_are_parsed_ruled_and_learned(spark):
     cases = {
         None: ("", "", None, None), "no scheme/en": ("", "", None, None),

@@ -74,11 +74,13 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """What a reader gets back from each formatted conversation.
 
     Returns conv_id, n_turns, turns_sha256 (role and text of each turn, each followed by a line break), loss_chars and
-    loss_sha256 (the texts to be learned, one after another), formatted_chars.
+    loss_sha256 (the texts that loss_spans marks, one after another), formatted_chars.
     """
-    read = formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"), parsed_conversation(F.col("formatted")).alias("turns"))
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == TRAINED_ROLE), lambda t: t["text"]), "")
+    cut = lambda span: F.substring(F.col("formatted"), span["start"].cast("int"), span["length"].cast("int"))
+    learned = F.array_join(F.transform("loss_spans", lambda span: unescaped(cut(span), CODES)), "")
+    read = formatted.select(
+        "conv_id", F.length("formatted").cast("long").alias("formatted_chars"), parsed_conversation(F.col("formatted")).alias("turns"), learned.alias("learned"))
     everything = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return read.withColumn("learned", learned).select(
+    return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(everything, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")

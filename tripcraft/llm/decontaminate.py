@@ -184,10 +184,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, min_words: int = MIN_WORDS) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, with their columns as they are."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, min_words: int = MIN_WORDS, least_item_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item is found, with their columns as they are.
+
+    Items of fewer than ``least_item_words`` words remove no document, since good texts hold them by chance;
+    :func:`find_leaks` reports them.  Null texts, null ids and repeated rows are kept; an empty benchmark removes nothing.
+    """
     for items in benchmark_passes(benchmark):
-        docs = docs.where(F.size(leaked_items("text", items, docs.sparkSession, coverage, min_words)) == 0)
+        found = leaked_items("text", items, docs.sparkSession, coverage, min_words)
+        docs = docs.where(~F.exists(found, lambda leak: leak["item_words"] >= least_item_words))
     return docs
 
 

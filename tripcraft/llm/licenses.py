@@ -51,10 +51,20 @@ def _creative_commons_names() -> dict[str, str]:
     return names
 
 
+#: Identifiers of licences in the short notices of source files, and their labels here.
+SPDX = {
+    "mit": "mit", "apache 2 0": "apache", "gpl 2 0": "gpl", "gpl 3 0": "gpl", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "agpl 3 0": "agpl",
+    "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "mpl 2 0": "mpl", "isc": "isc", "epl 1 0": "epl", "epl 2 0": "epl", "unlicense": "unlicense",
+    "cc0 1 0": "cc0",
+}
+
 #: Names that suffice as a notice.  Of several that start at the same word the longest counts: CC BY-NC-SA is not CC BY-NC.
 NAMES = _creative_commons_names() | {
     "mozilla public license": "mpl", "mpl 2 0": "mpl", "isc license": "isc", "bsd license": "bsd", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd",
-}
+    "mit licensed": "mit", "mit licence": "mit", "apache licensed": "apache", "apache licence": "apache",
+    "lesser general public license": "lgpl", "library general public license": "lgpl", "affero general public license": "agpl",
+    "eclipse public license": "epl", "the unlicense": "unlicense", "free and unencumbered software released into the public domain": "unlicense",
+} | {f"spdx license identifier {name}": label for name, label in SPDX.items()}
 #: Rarest words of a template that are looked up.
 ANCHORS = 6
 #: Least share of a template's words that must stand in place.

@@ -8,7 +8,8 @@ only true records; what merely looks like one inside a payload is never reached.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyarrow import fs
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 from tripcraft.session import checkpoint_root, fresh_dir
 from tripcraft.sources.tables import read_table
 
-MAGIC = b"WARC/1.1\r\n"
+VERSION = "WARC/1.1\r\n"
+MAGIC = re.compile(rb"WARC/1\.\d\r\n")
 BLANK_LINE = b"\r\n\r\n"
 #: Smaller payloads are stored each time, as a reference to them would save nothing.
 LEAST_SHARED_BYTES = 100
 #: Part of a file that one task searches for records, and most bytes of payloads that it hands over at once.
 PART_BYTES = 16 << 20
-#: Longest header that a record may have.
+#: Read beyond a part to see the header of its last record; a longer header is read on demand, up to the limit.
 HEADER_BYTES = 64 << 10
+LONGEST_HEADER = 16 << 20
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CRAWLED_AT = "1970-01-01T00:00:00Z"
 _CANDIDATE = "path string, offset long, next long, block long, type string, record string, refers string, digest string"
@@ -35,8 +38,8 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str = CRAWLED_AT)
     """Write one record per row of ``pages`` (page_id, url, html) to archives in the new ``folder``.
 
     Of equal payloads of at least ``LEAST_SHARED_BYTES`` bytes, that with the smallest page_id is stored as a response and
-    the others as revisits that refer to it.  A null html is an empty payload; a null url is left out of the record, and so
-    is one too long for a header that readers accept.
+    the others as revisits that refer to it.  A null html is an empty payload; a null url is left out of the record.  Rows with
+    an equal page_id give records with the same name, and null ids one without a number.  An empty table gives no record.
     Spark's text writer ends every line with the two line breaks that end a WARC record.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -52,9 +55,9 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str = CRAWLED_AT)
     record_id = lambda page_id: F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     stored = F.when(F.col("revisit"), "").otherwise(F.col("html"))
-    url = F.when(F.octet_length("url") < HEADER_BYTES - 1024, F.regexp_replace("url", r"[\r\n]", ""))
+    url = F.regexp_replace("url", r"[\r\n]", "")
     record = F.concat(
-        F.lit(MAGIC.decode()),
+        F.lit(VERSION),
         line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         line("WARC-Record-ID", record_id(F.col("page_id"))),
         line("WARC-Date", F.lit(crawled_at)),
@@ -69,24 +72,37 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str = CRAWLED_AT)
     placed.select(record.alias("value")).write.option("lineSep", BLANK_LINE.decode()).text(folder)
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path and length of all files in a folder that hold anything."""
+    return spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
+
+
 def _parts(spark: SparkSession, folder: str) -> DataFrame:
     """Parts (path, start, end) of all files in a folder."""
-    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
+    files = _files(spark, folder)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(PART_BYTES).cast("long")))
     return files.select("path", "length", starts.alias("start")).select("path", "start", F.least(F.col("start") + PART_BYTES, "length").alias("end"))
 
 
-def find_candidates(data: bytes, size: int) -> Iterator[tuple[int, int, int, dict[bytes, bytes]]]:
-    """(offset, next record's offset, block's offset, header) of whatever in ``data`` looks like a record's start before ``size``."""
-    at = data.find(MAGIC)
-    while 0 <= at < size:
-        end = data.find(BLANK_LINE, at, at + HEADER_BYTES)
-        header = dict(x.split(b": ", 1) for x in data[at:end].split(b"\r\n")[1:] if b": " in x) if end >= 0 else {}
+def find_candidates(data: bytes, size: int, read_on: Callable[[int], bytes]) -> Iterator[tuple[int, int, int, dict[bytes, bytes]]]:
+    """(offset, next record's offset, block's offset, header) of whatever in ``data`` looks like a record's start before ``size``.
+
+    ``read_on`` gives the bytes that follow a given offset, for headers that reach beyond the data.
+    """
+    for start in MAGIC.finditer(data):
+        at = start.start()
+        if at >= size:
+            break
+        end = data.find(BLANK_LINE, at)
+        while end < 0 and len(data) - at < LONGEST_HEADER and (more := read_on(len(data))):
+            searched = len(data) - len(BLANK_LINE) + 1
+            data += more
+            end = data.find(BLANK_LINE, max(at, searched))
+        header = dict(x.split(b": ", 1) for x in data[at:end].split(b"\r\n")[1:] if b": " in x) if 0 <= end <= at + LONGEST_HEADER else {}
         length = header.get(b"Content-Length", b"")
         if length.isdigit() and len(length) < 18:
             block = end + len(BLANK_LINE)
             yield at, block + int(length) + len(BLANK_LINE), block, header
-        at = data.find(MAGIC, at + 1)
 
 
 def record_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,14 +112,15 @@ def record_candidates(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for part in batch.itertuples():
                 store, path = fs.FileSystem.from_uri(part.path)
-                with store.open_input_file(path) as file:
-                    data = file.read_at(part.end - part.start + HEADER_BYTES, part.start)
                 text = lambda header, name: header.get(name, b"").decode("utf-8", "replace")
-                yield pd.DataFrame([
-                    (part.path, part.start + at, part.start + after, part.start + block,
-                     text(h, b"WARC-Type"), text(h, b"WARC-Record-ID"), text(h, b"WARC-Refers-To"), text(h, b"WARC-Payload-Digest"))
-                    for at, after, block, h in find_candidates(data, part.end - part.start)
-                ], columns=[x.split()[0] for x in _CANDIDATE.split(", ")])
+                with store.open_input_file(path) as file:
+                    data, length = file.read_at(part.end - part.start + HEADER_BYTES, part.start), file.size()
+                    read_on = lambda offset: file.read_at(min(1 << 20, length - part.start - offset), part.start + offset) if part.start + offset < length else b""
+                    yield pd.DataFrame([
+                        (part.path, part.start + at, part.start + after, part.start + block,
+                         text(h, b"WARC-Type"), text(h, b"WARC-Record-ID"), text(h, b"WARC-Refers-To"), text(h, b"WARC-Payload-Digest"))
+                        for at, after, block, h in find_candidates(data, part.end - part.start, read_on)
+                    ], columns=[x.split()[0] for x in _CANDIDATE.split(", ")])
 
     parts = _parts(spark, folder)
     return parts.repartition("path", "start").mapInPandas(search, _CANDIDATE)
@@ -138,11 +155,15 @@ def reachable_records(candidates: DataFrame) -> DataFrame:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the uncompressed archives in ``folder``: path, offset, type, record, refers, digest, payload.
 
-    ``payload`` is a response's body without its HTTP header; a revisit's is empty.  A file that does not start with a
-    record, and whatever follows damage in a file, has no chain from its start and gives no rows.
+    ``payload`` is a response's body without its HTTP header; a revisit's is empty.  Any version 1 of the format is read.
+    Fails on a file in which the chain of records does not lead from the start to the end, so damage loses nothing silently.
     """
     checkpoint_root(spark)
-    records = reachable_records(record_candidates(spark, folder))
+    records = reachable_records(record_candidates(spark, folder)).checkpoint()
+    ends = records.groupBy("path").agg(F.max("next").alias("end"))
+    broken = _files(spark, folder).join(ends, "path", "left").where(~F.col("length").eqNullSafe(F.col("end"))).first()
+    if broken:
+        raise ValueError(f"{broken['path']} has no readable record at byte {broken['end'] or 0} of {broken['length']}")
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -176,12 +176,13 @@ def infer_csv_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0
 
 
 def load_seed(spark: SparkSession, path: str, target: str, schema: T.StructType = ZONE_SEED) -> DataFrame:
-    """Load a lookup seed CSV into a typed table; text is kept exactly."""
+    """Load a lookup seed CSV into a typed table; text is kept exactly.  A quote within quotes is written twice."""
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

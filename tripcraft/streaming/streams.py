@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tripcraft.functions import day_of
 from tripcraft.operators import facts, reports, staging
+from tripcraft.operators.occupancy import hour_start
 
 # Files older than this against the newest one would be ignored; a century takes in whatever a landing folder holds.
 MAX_FILE_AGE = "36500d"
@@ -88,7 +89,7 @@ def latest_per_key(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
 def hourly_zone_pickups(green: DataFrame, yellow: DataFrame, sink: str, checkpoint: str) -> None:
     """Running trips and revenue per pickup zone and hour; late trips count too."""
     agg = fact_stream(green, yellow).groupBy(
-        "pickup_location_id", F.date_trunc("hour", F.col("pickup_datetime")).cast("timestamp_ntz").alias("hour_start")
+        "pickup_location_id", hour_start("pickup_datetime").alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
     run_updates(agg, sink, checkpoint)
 

@@ -122,7 +122,7 @@ def exact_parts(c: ColumnOrName) -> dict[str, Column]:
     whole = F.floor(value)
     return {
         "whole": F.sum(F.when(usual, whole)),
-        "billionths": F.sum(F.when(usual, F.round((value - whole) * 1e9).cast("long"))),
+        "billionths": F.sum(F.when(usual, F.rint((value - whole) * 1e9).cast("long"))),
         "others": F.sum(F.when(~usual, value)),
         "values": F.count(value),
     }

@@ -13,6 +13,8 @@ from tripcraft.operators import history, late_copies
 from tripcraft.operators.history_sql import RESTATED_BOROUGH_REVENUE_SQL
 from tripcraft.plans import history_jobs
 from tripcraft.plans.common import fact
+from tripcraft.streaming import zones
+from tripcraft.streaming.streams import raw_stream
 
 COPY = "run_ts timestamp_ntz, location_id long, borough string, zone string, service_zone string"
 
@@ -47,6 +49,24 @@ def test_any_order_of_arrival_gives_the_sorted_history(spark, copies, seed):
     assert fewest.count() == copies.where("run_ts < '2020-01-02'").count() + 1
 
 
+def test_streamed_copies_give_the_sorted_history_across_restarts(spark, copies, tmp_path):
+    landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "history", "checkpoint"))
+    assert zones.current_zone_history(spark, sink).count() == 0
+    times = history_jobs.run_times(copies)
+    for landed in (times[5::-3], times[::3], times):  # late ones, then some again, then the rest
+        for run_ts in landed:
+            copies.where(F.col("run_ts").cast("string") == run_ts).coalesce(1).write.mode("append").parquet(landing)
+        zones.keep_zone_history(raw_stream(spark, landing, copies.schema, 2), sink, checkpoint)
+        seen = times if landed is times else [t for t in times if t in landed or t in times[5::-3]]
+        assert _bag(zones.current_zone_history(spark, sink)) == _bag(history.scd2_from_copies(copies.where(F.col("run_ts").cast("string").isin(seen))))
+    before = _bag(zones.current_zone_history(spark, sink))
+    repeated = copies.where("run_ts < '2020-01-02'").withColumn("run_ts", F.lit("2021-01-01").cast("timestamp_ntz"))
+    repeated.union(repeated).coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(PySparkException, match="more than once"):
+        zones.keep_zone_history(raw_stream(spark, landing, copies.schema, 2), sink, checkpoint)
+    assert _bag(zones.current_zone_history(spark, sink)) == before
+
+
 def test_history_survives_a_failed_first_write(spark, copies, tmp_path):
     path, times = str(tmp_path / "history"), history_jobs.run_times(copies)
     first = copies.where(F.col("run_ts").cast("string") == times[0])

@@ -15,7 +15,7 @@ from tripcraft.functions import day_of, exact_sum, month_of
 from tripcraft.operators.asof import join_as_of
 from tripcraft.plans.history_jobs import run_times, stored_history, take_copy
 from tripcraft.sources.sinks import path_exists
-from tripcraft.streaming.streams import fact_stream
+from tripcraft.streaming.streams import fact_stream, newest_batch_rows
 
 TRIP = ["pickup_location_id", "pickup_datetime", "total_amount"]
 COPY = ["run_ts", "location_id", "borough", "zone", "service_zone"]
@@ -66,6 +66,4 @@ def current_figures(spark: SparkSession, base: str) -> DataFrame:
     """The figures under ``base`` as of now: trip_date, pickup_borough, trips, revenue."""
     if not path_exists(spark, f"{base}/figures"):
         return spark.createDataFrame([], FIGURES).drop("batch_id")
-    figures = spark.read.schema(FIGURES).parquet(f"{base}/figures")
-    newest = figures.groupBy("trip_date").agg(F.max("batch_id").alias("batch_id"))
-    return figures.join(newest, ["trip_date", "batch_id"], "left_semi").drop("batch_id")
+    return newest_batch_rows(spark.read.schema(FIGURES).parquet(f"{base}/figures"), "trip_date")

@@ -86,6 +86,12 @@ def latest_per_key(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
+def newest_batch_rows(rows: DataFrame, key: str) -> DataFrame:
+    """All rows that each ``key`` had in the newest batch that wrote any for it, without batch_id."""
+    newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [key, "batch_id"], "left_semi").drop("batch_id")
+
+
 def hourly_zone_pickups(green: DataFrame, yellow: DataFrame, sink: str, checkpoint: str) -> None:
     """Running trips and revenue per pickup zone and hour; late trips count too."""
     agg = fact_stream(green, yellow).groupBy(

@@ -83,3 +83,16 @@ def test_urls_are_parsed_ruled_and_learned(spark):
         assert (found[i].host, found[i].path, found[i].rule) == (host, path, rule)
         assert found[i].verdict == verdict if verdict else found[i].verdict in ("allow", "block")
     assert url_filter.filter_urls(pages.where("false")).count() == 0
+
+
+def test_names_that_the_labelled_table_lacks_are_judged_by_their_words(spark):
+    # site names made up for this test
+    unwanted = "gambling-den escort-girls phishing-kit hentai-fans roulette-777 all-slots casino-royal spam-king malware-kit porn-hut".split()
+    harmless = "public-library opera-house newspaper cooking-blog quilting marathon dinosaurs rainbow-school velvet-sofa kindergarten".split()
+    table = {r.url for r in url_filter.labelled_urls(spark).collect()}
+    assert not any(name in url for name in unwanted + harmless if "-" in name for url in table)
+    urls = [(name in unwanted, f"https://{prefix}{name}.example.net/{path}") for name in unwanted + harmless for prefix in ("", "www.") for path in ("en/4711", "about.html")]
+    pages = spark.createDataFrame([(i, url) for i, (_, url) in enumerate(urls)], "page_id long, url string")
+    blocked = {r.page_id: r.verdict == "block" for r in url_filter.filter_urls(pages).collect()}
+    right = lambda kind: [blocked[i] == kind for i, (is_unwanted, _) in enumerate(urls) if is_unwanted == kind]
+    assert sum(right(True)) >= 0.9 * len(right(True)) and sum(right(False)) >= 0.9 * len(right(False)), [u for i, (k, u) in enumerate(urls) if blocked[i] != k]

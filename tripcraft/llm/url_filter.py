@@ -23,27 +23,38 @@ RULES = [
     ("block", "com", "/de/"),
 ]
 NGRAM_SIZES = (3, 4, 5)
-FEATURES = 1 << 14
-#: Probability from which the classifier blocks; a name that says nothing lies far below.
-BLOCK_FROM = 0.7
-
-#: Invented site names that show what to keep and what to leave out; the labelled table has each with every prefix, path and zone,
-#: so that only the names tell the two apart.
-ALLOWED_NAMES = """
-weather north-station theatre mathematics nation-archive lighthouse youth-hostel health-advice city-library earth-science
-history-museum recipes gardening travel-notes open-lectures rail-timetable astronomy local-news father-and-son other-worlds
-the-reader motion-study thunder-road tithe-barn anthology weaving pottery birdsong mountain-huts river-walks
-theory thermal-baths therapy thesaurus thatched-roofs third-age thrift think-tank thanksgiving threshold harvest handmade
-translation education national-park station-clock oration painting printing engineering reading-room heritage netherlands
-hearth-and-home northern-lights eastern-art internet-history entertainment restoration orchestra tenants-union sheet-music
+#: So many that a new name's n-grams seldom share a place with learned ones.
+FEATURES = 1 << 18
+#: Probability from which the classifier blocks, both labels being equally likely beforehand.
+BLOCK_FROM = 0.5
+
+#: Words of site names to keep; some look like an unwanted one (better, alphabet, roads, spills, essex).
+HARMLESS_WORDS = """
+weather station theatre mathematics nation lighthouse hostel health city library earth science history museum recipes garden
+travel lectures rail timetable astronomy news father mother others world reader motion thunder weaving pottery birds mountain
+river theory thermal bath therapy tradition harvest handmade translation education park clock oration painting printing
+engineering reading heritage north south eastern western internet restaurant orchestra union sheet music alphabet better letters
+tibet roads heads loads adventure spills pillow capital essex sussex sextant spanish spark scampi cracker slotted escorial
+cathedral village bakery cheese football cycling sailing school college university hospital dentist lawyer architect builder
+plumber carpenter furniture fabric jewellery flowers insects whales forest desert island harbour bridge tunnel railway airport
+government parliament council election budget economy physics chemistry biology geology medicine nursing grammar dictionary poetry
+novels cinema photography sculpture dance opera guitar piano violin choir kitchen coffee vineyard brewery
 """.split()
-BLOCKED_NAMES = """
-spam-farm casino casino-win free-casino bets free-bets bet-bonus poker-slots jackpot-slots cheap-pills pills-shop
-cheap-viagra adult adult-x adult-cams xxx-videos porn-tube sex-dating payday-loans quick-loans
-ads-track click-ads track-clicks link-farm spam-links replica-watches warez-crack malware-download seo-spam free-win
+#: Words of site names to leave out.
+UNWANTED_WORDS = """
+casino gambling betting bets wager poker slots roulette jackpot blackjack lottery bingo
+porn xxx sex nude adult escort hentai webcam-girls milf fetish
+viagra cialis pills steroids payday loans replica counterfeit
+spam scam phishing malware trojan ransomware botnet keygen warez cracked
+ads adserver popups clickbait backlinks doorway
 """.split()
-PREFIXES = ("", "www.", "blog.", "m.")
-PATHS = ("/en/853/", "/fr/71", "/de/474.html", "/es/9", "/", "/en/page/2", "/index.html")
+#: Sites of both kinds have names with these, so that they tell nothing.
+COMPANIONS = ("%s", "my-%s", "best-%s", "%s-online", "%s-world", "the%s", "%s-club", "%s-zone", "top%s")
+#: Around a name and a number that depends on nothing else than it.
+FRAMES = (
+    "https://%s.example.com/en/%d/", "https://www.%s.example.net/fr/%d", "http://blog.%s.example.com/de/%d.html", "https://m.%s.example.net/es/%d",
+    "https://www.%s.example.com/", "http://%s.example.net/en/page/%d", "https://blog.%s.example.net/index.html", "https://m.%s.example.com/en/%d",
+)
 
 
 def host_of(url: Column | str) -> Column:
@@ -75,19 +86,27 @@ def spelling(host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in table: url, label (1: block)."""
-    names = ", ".join(f"('{name}', {label}D)" for label, group in ((0, ALLOWED_NAMES), (1, BLOCKED_NAMES)) for name in group)
-    table = spark.sql(f"SELECT * FROM VALUES {names} AS t(name, label)")
-    for column, values in (("prefix", PREFIXES), ("path", PATHS), ("zone", ("com", "net"))):
-        table = table.withColumn(column, F.explode(F.array(*map(F.lit, values))))
-    return table.select(F.concat(F.lit("https://"), "prefix", "name", F.lit(".example."), "zone", "path").alias("url"), "label")
+    """The built-in table: url, label (1: block).  Every word comes with every companion in every frame."""
+    words = ", ".join(f"('{word}', {label}D)" for label, group in ((0, HARMLESS_WORDS), (1, UNWANTED_WORDS)) for word in group)
+    table = spark.sql(f"SELECT * FROM VALUES {words} AS t(name, label)")
+    for patterns in (COMPANIONS, FRAMES):
+        filled = [F.format_string(p, "name", F.pmod(F.xxhash64("name", F.lit(i)), F.lit(1000))) for i, p in enumerate(patterns)]
+        table = table.select("label", F.explode(F.array(*filled)).alias("name"))
+    return table.select(F.col("name").alias("url"), "label")
 
 
 def fit_url_model(labelled: DataFrame) -> PipelineModel:
-    """Logistic regression on the hashed n-grams of labelled URLs (url, label); null labels are ignored."""
-    grams = labelled.where("label is not null").select("label", spelling(host_of("url"), path_of("url")).alias("grams"))
+    """Logistic regression on the hashed n-grams of labelled URLs (url, label); null labels are ignored.
+
+    Both labels weigh the same in all, so that n-grams of both tell nothing.  Features keep their scale: scaled ones would
+    favour rare n-grams across a word's edge over those inside it.
+    """
+    known = labelled.where("label is not null")
+    unwanted = known.agg(F.avg("label")).first()[0]
+    weight = F.when(F.col("label") == 1, 1 - unwanted).otherwise(unwanted) if 0 < unwanted < 1 else F.lit(1.0)
+    grams = known.select("label", weight.alias("weight"), spelling(host_of("url"), path_of("url")).alias("grams"))
     steps = [HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
-             LogisticRegression(regParam=0.01, maxIter=50, predictionCol="blocked", threshold=BLOCK_FROM)]
+             LogisticRegression(regParam=1e-5, maxIter=100, standardization=False, weightCol="weight", predictionCol="blocked", threshold=BLOCK_FROM)]
     return Pipeline(stages=steps).fit(grams.coalesce(1))
 
 

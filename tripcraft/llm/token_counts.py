@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.session import fresh_dir
+from tripcraft.sources.sinks import sink_table
 from tripcraft.sources.tables import read_table
 
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
@@ -120,11 +121,12 @@ def token_counts(docs: DataFrame, tokenizer_file: str, cache: str, limit: int =
 
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     stored = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
-    missing = texts.join(stored, "content", "left_anti").dropDuplicates(["content"])
+    missing = texts.dropDuplicates(["content"]).join(stored, "content", "left_anti")  # copies end before the shuffle
     missing.select(F.lit(version).alias("tokenizer"), "content", encoded("text").alias("n_tokens")).write.mode("append").parquet(cache)
 
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
-    counts = known.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    distinct = known.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    counts = sink_table(distinct, fresh_dir(spark, "distinct-counts"))  # read back, so that Spark can split the rows of a frequent text
     return digests.join(counts, "content").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripcraft.session import fresh_dir
+from tripcraft.sources.sinks import sink_table
 from tripcraft.sources.tables import read_table
 
 #: Weights of the sources in code point order, repeating; a source without a name comes last.
@@ -69,12 +71,18 @@ def schedule(docs: DataFrame, keep: list[str], weights: tuple[int, ...] = WEIGHT
     rows' source is numbered within a small group; the groups' sums say where each group starts.
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("draw"))
-    targets = source_targets(packed.select("source", "size"), weights, most_passes)
+    stored = fresh_dir(docs.sparkSession, "document-sizes")  # all sums come from here, so that texts are not counted again
+    if "text" in keep:
+        counted = sink_table(packed.select("source", "size", "draw"), stored)
+    else:
+        packed = counted = sink_table(packed, stored)
+    targets = source_targets(counted, weights, most_passes)
     target = targets.select(F.col("source").alias("name"), "source_size", "target", "tilt", "groups")
-    grouped = packed.join(target, F.col("source").eqNullSafe(F.col("name"))).withColumn("group", F.pmod(F.xxhash64("draw"), "groups")).drop("name")
+    in_groups = lambda rows: rows.join(target, F.col("source").eqNullSafe(F.col("name"))).withColumn("group", F.pmod(F.xxhash64("draw"), "groups")).drop("name")
+    grouped = in_groups(packed)
 
     earlier = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = grouped.groupBy("source", "group").agg(F.sum("size").alias("words")).select(
+    starts = in_groups(counted).groupBy("source", "group").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("name"), F.col("group").alias("number"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("group_start"))
     before = Window.partitionBy("source", "group").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tripcraft.functions import day_of
 from tripcraft.operators import facts, reports, staging
 from tripcraft.operators.occupancy import hour_start
+from tripcraft.sources.sinks import path_exists
 
 # Files older than this against the newest one would be ignored; a century takes in whatever a landing folder holds.
 MAX_FILE_AGE = "36500d"
@@ -54,13 +55,28 @@ def suspicious_alerts(green: DataFrame, yellow: DataFrame, sink: str, checkpoint
     run_append(reports.flag_suspicious(fact_stream(green, yellow)), sink, checkpoint)
 
 
-def dedup_raw(raw: DataFrame, sink: str, checkpoint: str) -> None:
+def dedup_raw(raw: DataFrame, sink: str, checkpoint: str, part: str = "source_file") -> None:
     """Drop repeated raw records, comparing every column, however far apart.
 
-    Without a watermark the state store remembers every distinct row seen;
-    on a cluster use the RocksDB state store provider for this job.
+    The rows stored so far tell what was seen, so memory does not grow with them.  Copies agree in the column ``part`` as in
+    all others: a micro-batch is compared only with stored rows that have one of its values there.  Each micro-batch
+    writes its own ``batch_id`` folder, in full again if it is replayed.
     """
-    run_append(raw.dropDuplicates(), sink, checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_new", F.lit(True))
+        if path_exists(batch.sparkSession, sink):
+            values = [row[0] for row in batch.select(part).distinct().collect()]
+            shared = F.col(part).isin([value for value in values if value is not None])
+            if None in values:
+                shared = shared | F.col(part).isNull()
+            stored = batch.sparkSession.read.schema(T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(sink)
+            rows = rows.union(stored.where((F.col("batch_id") < batch_id) & shared).select(*batch.columns, F.lit(False)))
+        first = rows.repartition(*batch.columns).groupBy(*batch.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")
+        first.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    query = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def run_updates(agg: DataFrame, sink: str, checkpoint: str) -> None:

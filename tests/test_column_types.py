@@ -1,6 +1,6 @@
 """Types of columns in files that were made up for the test."""
 
-from tripcraft.sources.column_types import type_conflicts, value_kinds
+from tripcraft.sources.column_types import WHOLE, type_conflicts, value_kinds
 
 
 def test_files_that_widen_a_column_are_named(spark, tmp_path):
@@ -18,3 +18,9 @@ def test_files_that_widen_a_column_are_named(spark, tmp_path):
         ("id", "a.csv", "bigint", "double", 0), ("id", "b.csv", "double", "double", 1),
         ("note", "a.csv", "string", "string", 2), ("note", "b.csv", "bigint", "string", 0),
     ]
+
+
+def test_each_value_is_looked_at_once(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,x\n")
+    plan = value_kinds(spark, f"{tmp_path}/*.csv")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(WHOLE) == 2

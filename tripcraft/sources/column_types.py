@@ -35,9 +35,10 @@ def value_kinds(spark: SparkSession, path: str) -> DataFrame:
     """
     counted = None
     for header, lines in read_as_text(spark, path):
-        counts = [F.struct(F.lit(name).alias("column_name"), *[F.count_if(kind_of(F.col(f"`{name}`")) == kind).alias(kind) for kind in KINDS]).alias(f"c{i}")
+        kinds = lines.select("source_file", *[kind_of(F.col(f"`{name}`")).alias(f"k{i}") for i, name in enumerate(header)])  # once for each value
+        counts = [F.struct(F.lit(name).alias("column_name"), *[F.count_if(F.col(f"k{i}") == kind).alias(kind) for kind in KINDS]).alias(f"c{i}")
                   for i, name in enumerate(header)]
-        by_file = lines.groupBy("source_file").agg(*counts)
+        by_file = kinds.groupBy("source_file").agg(*counts)
         rows = by_file.select("source_file", F.inline(F.array(*[f"c{i}" for i in range(len(header))]))).select("column_name", "source_file", *KINDS)
         counted = rows if counted is None else counted.union(rows)
     return counted

@@ -1,6 +1,7 @@
 """The star schema, uneven files, control totals and builds that continue a stored history.  Small files are made up."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ def test_many_copies_get_ids_of_their_own(spark, sf_small):
     zones = spark.createDataFrame([(-1,)], "location_id long")
     ids = star.star_trips(copies, zones)
     assert ids.select("trip_id").distinct().count() == star.BLOCK + 10 and {r[0] for r in ids.select("pickup_location_id").distinct().collect()} == {-1}
+    assert re.search(rf"RebalancePartitions[^\n]*\n.*copies#\d+L > {star.BLOCK}\b", ids._jdf.queryExecution().optimizedPlan().toString(), re.S)  # no other rows are dealt again
     with pytest.raises(star.StarSchemaError):
         star.assert_star(ids.union(ids), zones, zones, zones)
 

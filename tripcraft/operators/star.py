@@ -38,7 +38,8 @@ def star_trips(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per fact row, with trip_id, date, zone and payment keys, and the trip's times and measures.
 
     An id is a digest of the trip's values and a number that tells its copies apart, so every run gives the same ids.
-    Copies are counted before they are shuffled and numbered in blocks that are spread over all tasks.
+    Copies are counted before they are shuffled.  Those of a trip with very many are numbered in blocks that are spread over
+    all tasks; all other trips stay where they were counted.
     """
     keyed = fact
     for end in ("pickup", "dropoff"):
@@ -51,8 +52,9 @@ def star_trips(fact: DataFrame, zones: DataFrame) -> DataFrame:
         F.coalesce("payment_type", unknown).alias("payment_type_id"), *MEASURES)
     columns = trips.columns
     counted = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), "copies", F.lit(BLOCK).cast("long")))).hint("rebalance")
-    numbered = blocks.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + BLOCK - 1, "copies"))))
+    one = F.lit(1).cast("long")
+    blocks = counted.where(F.col("copies") > BLOCK).withColumn("first", F.explode(F.sequence(one, "copies", F.lit(BLOCK).cast("long")))).hint("rebalance")
+    numbered = counted.where(F.col("copies") <= BLOCK).withColumn("first", one).union(blocks).withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + BLOCK - 1, "copies"))))
     digest = F.md5(F.to_json(F.struct(*columns)))
     return numbered.select(F.concat_ws("-", digest, F.col("copy").cast("string")).alias("trip_id"), *columns)
 

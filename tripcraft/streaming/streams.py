@@ -72,7 +72,10 @@ def dedup_raw(raw: DataFrame, sink: str, checkpoint: str, part: str = "source_fi
                 shared = shared | F.col(part).isNull()
             stored = batch.sparkSession.read.schema(T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(sink)
             rows = rows.union(stored.where((F.col("batch_id") < batch_id) & shared).select(*batch.columns, F.lit(False)))
-        first = rows.repartition(*batch.columns).groupBy(*batch.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")
+        # Grouping turns -0.0 into 0.0, so numbers are taken from a copy itself.
+        numbers = {name: F.first(name).alias(f"_{name}") for name, kind in batch.dtypes if kind in ("float", "double")}
+        found = rows.repartition(*batch.columns).groupBy(*batch.columns).agg(F.every("_new").alias("_new"), *numbers.values()).where("_new")
+        first = found.select(*[F.col(f"_{name}").alias(name) if name in numbers else name for name in batch.columns])
         first.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     query = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch).trigger(availableNow=True).start()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcraft.operators import quality, star
+from tripcraft.operators import marts, quality, star
 from tripcraft.plans import build, history_jobs, incremental
 from tripcraft.plans.common import fact, raw
 from tripcraft.plans.star import star_schema
@@ -100,6 +100,24 @@ def test_recurring_builds_continue_the_history(spark, sf_small, tmp_path):
     assert report[-1].zone_versions == sum(r.versions_opened for r in report) and report[0].fact_rows < report[-1].fact_rows
 
 
+def test_recurring_builds_stage_each_file_once_and_notice_changed_ones(spark, sf_small, tmp_path):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    first = {feed: raw(spark, sf_small, f"{feed}_trips_raw").where(F.col("source_file").rlike("2019-0[1-3]")) for feed in ("green", "yellow")}
+    changed = {feed: df.where("source_file NOT LIKE '%2019-02%' OR vendorid = 2") for feed, df in first.items()}
+    raw(spark, sf_small, "zone_extracts").where("run_ts < '2019-05-01'").write.parquet(f"{root}/zone_extracts.parquet")
+    staged = lambda: spark.read.parquet(f"{out}/fact_trips").count()
+    before = 0
+    for trips, adds in ((first, True), (first, False), (changed, True)):
+        for feed, df in trips.items():
+            df.write.mode("overwrite").parquet(f"{root}/{feed}_trips_raw.parquet")
+        report = build.recurring_build(spark, root, out=out).orderBy("run_ts").collect()
+        whole = fact(spark, root)
+        assert len(report) > 1 and report[-1].fact_rows == whole.count()
+        assert (staged() > before) == adds and (before or staged() == whole.count())
+        assert _bag(spark.read.parquet(f"{out}/fact_trips_daily")) == _bag(marts.daily_trips(whole))
+        before = staged()
+
+
 def test_a_first_load_without_valid_rows_leaves_empty_tables(spark, sf_small, tmp_path):
     g, y = (raw(spark, sf_small, name) for name in ("green_trips_raw", "yellow_trips_raw"))
     bad = [df.withColumn("trip_distance", F.lit(-1.0)) for df in (g, y)]  # made up, so that no trip is valid

@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -32,6 +33,23 @@ def test_replacing_a_file_without_rows_removes_its_old_rows(spark, tmp_path):
     assert _values(current_file_rows(spark, path)) == [("b.csv", "2")]
 
 
+def test_different_files_can_be_loaded_at_the_same_time(spark, tmp_path):
+    rows, path = spark.range(8_000).selectExpr("id AS x", "concat('f', id % 8, '.csv') AS source_file"), str(tmp_path / "t")
+    for _ in range(2):
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda name: replace_file_rows(rows.where(F.col("source_file") == name), [name], path), [f"f{i}.csv" for i in range(8)]))
+        assert _values(current_file_rows(spark, path).select(*rows.columns)) == _values(rows)
+
+
+def test_a_table_with_rows_by_file_and_load_takes_further_loads(spark, tmp_path):
+    path, stored = str(tmp_path / "t"), spark.createDataFrame([(1, "a.csv", 5), (2, "b.csv", 5)], "x int, source_file string, load long")
+    stored.where("false").write.parquet(f"{path}/columns")
+    stored.write.partitionBy("source_file", "load").parquet(f"{path}/rows")
+    stored.select("source_file", "load").write.parquet(f"{path}/loads")
+    replace_file_rows(stored.selectExpr("x + 10 AS x", "source_file").where("x = 11"), ["a.csv"], path)
+    assert _values(current_file_rows(spark, path).select("x", "source_file")) == [("11", "a.csv"), ("2", "b.csv")]
+
+
 @pytest.fixture(scope="module")
 def three_months(spark, sf_small, tmp_path_factory):
     """The trips of three file months, so that repeated loads stay quick."""

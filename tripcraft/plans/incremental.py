@@ -8,6 +8,7 @@ order, then some of them again.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,22 @@ def load_month(green: DataFrame, yellow: DataFrame, files: list[str], path: str)
     replace_file_rows(batch_fact(green, yellow, files, keep=["source_file"]), files, path)
 
 
+def load_months(green: DataFrame, yellow: DataFrame, months: list[list[str]], path: str) -> None:
+    """Load the files of several months, each in a load of its own.
+
+    One month's rows lie close together in the raw tables and keep few tasks busy, so months are loaded at the same time.
+    """
+    with ThreadPoolExecutor(green.sparkSession.sparkContext.defaultParallelism) as pool:
+        list(pool.map(lambda files: load_month(green, yellow, files, path), months))
+
+
 def incremental_fact_by_month(spark: SparkSession, root: str, out: str | None = None, reload: int = 1) -> DataFrame:
-    """Load the fact month by month into a table partitioned by source file."""
+    """Load the fact month by month into a table partitioned by source file, then ``reload`` months at either end again."""
     path = f"{out or fresh_dir(spark, 'incremental_fact_by_month')}/fact_trips"
-    g, y, months = _batches(spark, root, reload)
-    for files in months:
-        load_month(g, y, files, path)
+    g, y, months = _batches(spark, root, 0)
+    load_months(g, y, months, path)
+    if reload:
+        load_months(g, y, months[:reload] + months[-reload:], path)
     columns = batch_fact(g, y, [], keep=["source_file"]).columns
     return current_file_rows(spark, path).select(*columns)
 

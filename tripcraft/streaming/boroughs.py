@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripcraft.functions import day_of, exact_sum, month_of
 from tripcraft.operators.asof import join_as_of
 from tripcraft.plans.history_jobs import run_times, stored_history, take_copy
-from tripcraft.sources.sinks import path_exists
+from tripcraft.sources.sinks import path_exists, unsorted_partitions
 from tripcraft.streaming.streams import fact_stream, newest_batch_rows
 
 TRIP = ["pickup_location_id", "pickup_datetime", "total_amount"]
@@ -26,7 +26,8 @@ def _take_in(batch: DataFrame, batch_id: int, base: str) -> None:
     """Store a batch's trips and zone copies under ``base`` and bring the figures of the days they touch up to date."""
     spark = batch.sparkSession
     trips = batch.where("trip is not null").select("trip.*", month_of("trip.pickup_datetime").alias("trip_month"))
-    trips.hint("rebalance", "trip_month").write.mode("overwrite").partitionBy("trip_month").parquet(f"{base}/trips/batch_id={batch_id}")
+    with unsorted_partitions(spark):
+        trips.hint("rebalance", "trip_month").write.mode("overwrite").partitionBy("trip_month").parquet(f"{base}/trips/batch_id={batch_id}")
     copies = batch.where("copy is not null").select("copy.*")
     runs = run_times(copies)
     for run_ts in runs:
@@ -40,7 +41,7 @@ def _take_in(batch: DataFrame, batch_id: int, base: str) -> None:
         days = days.union(later.select("trip_date")).distinct()
     else:
         stored = stored.where(F.col("trip_month").isin([row[0] for row in arrived.select("trip_month").distinct().collect()]))
-    placed = join_as_of(stored.join(days, "trip_date", "left_semi"), stored_history(spark, f"{base}/snap_zones"),
+    placed = join_as_of(stored.join(F.broadcast(days), "trip_date", "left_semi"), stored_history(spark, f"{base}/snap_zones"),
                         "pickup_location_id", "pickup_datetime", {"borough": "pickup_borough"})
     placed.groupBy("trip_date", "pickup_borough").agg(F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")).write.mode(
         "overwrite").parquet(f"{base}/figures/batch_id={batch_id}")
